@@ -8,12 +8,12 @@ key holds a large share of all rows. ``link_series`` instead partitions by
 ``(series, time bucket)``:
 
 1. one shuffle on ``(series, bucket)``; inside each bucket a window keeps
-   the first row per time (by a preference order) and takes ``lag``/``lead``;
-2. a per-bucket summary (first and last point) is aggregated on the same
-   partitioning, so it adds no exchange;
-3. a window over the summaries (one row per series and bucket, so tiny)
-   finds the neighbouring bucket's boundary point, which is joined back to
-   fill the first/last row of each bucket.
+   the first row per time (by a preference order) and takes ``lag`` and
+   ``lead``; every row except a bucket's first and last is then complete;
+2. the first and last rows of every bucket (two per series and bucket, a
+   tiny fraction of the data) are linked across buckets with a second
+   window over the series alone;
+3. both parts are unioned; the big side is never joined or reshuffled.
 
 The result equals a global per-series window, and a hot series is spread
 over as many tasks as it has buckets.
@@ -41,16 +41,28 @@ def with_series(df: DataFrame, keys: Sequence, ts: str = "ts_ns",
     """Add the packed series key and the time bucket used for partitioning.
 
     Keys are packed into one struct so that NULL key values form their own
-    series (struct equality treats NULL fields as equal).
+    series. Callers that run several steps per series may add these columns
+    and ``repartition(SERIES, BUCKET)`` once; later steps then reuse it.
     """
     return (df.withColumn(SERIES, F.struct(*[_col(k) for k in keys]))
               .withColumn(BUCKET, floor_to(F.col(ts), bucket_ns)))
 
 
+def prepared(df: DataFrame, keys: Sequence, ts: str = "ts_ns", bucket_ns: int = NS_PER_DAY) -> DataFrame:
+    """``with_series`` plus one shuffle on (series, bucket) for reuse."""
+    return with_series(df, keys, ts, bucket_ns).repartition(SERIES, BUCKET)
+
+
+def _ensure_series(df: DataFrame, keys: Sequence, ts: str, bucket_ns: int) -> DataFrame:
+    if SERIES in df.columns and BUCKET in df.columns:
+        return df
+    return with_series(df, keys, ts, bucket_ns)
+
+
 def first_per_time(df: DataFrame, keys: Sequence, ts: str = "ts_ns",
                    prefer: Sequence[Column] = (), bucket_ns: int = NS_PER_DAY) -> DataFrame:
     """Keep one row per series and time: the first in ``prefer`` order."""
-    d = with_series(df, keys, ts, bucket_ns)
+    d = _ensure_series(df, keys, ts, bucket_ns)
     w = Window.partitionBy(SERIES, BUCKET).orderBy(F.col(ts), *prefer)
     d = d.withColumn("_pts", F.lag(ts).over(w))
     return d.filter(F.col("_pts").isNull() | (F.col("_pts") != F.col(ts))).drop("_pts", SERIES, BUCKET)
@@ -65,52 +77,41 @@ def link_series(df: DataFrame, keys: Sequence, ts: str = "ts_ns",
     """Attach the neighbouring points of each point of its series.
 
     ``keys`` identify a series, ``ts`` orders it (ties broken by
-    ``prefer``). With ``dedupe`` only the first row of each time survives
-    (of each time and ``dedupe_by`` value, when given), and neighbours are
-    taken among survivors. ``carry`` columns of the
+    ``dedupe_by`` then ``prefer``). With ``dedupe`` only the first row of
+    each time (of each time and ``dedupe_by`` value, when given) survives,
+    and neighbours are taken among survivors. ``carry`` columns of the
     neighbours are added as ``prev_<name>`` / ``next_<name>`` together with
     ``prev_<ts>`` / ``next_<ts>``; they are NULL at the series' ends.
     """
-    d = with_series(df, keys, ts, bucket_ns)
+    d = _ensure_series(df, keys, ts, bucket_ns)
     ident = [F.col(ts), *[_col(c) for c in dedupe_by]]
-    w = Window.partitionBy(SERIES, BUCKET).orderBy(*ident, *prefer)
+    order = [*ident, *prefer]
+    w = Window.partitionBy(SERIES, BUCKET).orderBy(*order)
     if dedupe:
         same = F.struct(*[c.alias(f"_i{i}") for i, c in enumerate(ident)])
-        d = d.withColumn("_id", same).withColumn("_pts", F.lag("_id").over(w))
-        d = d.filter(F.col("_pts").isNull() | (F.col("_pts") != F.col("_id"))).drop("_pts", "_id")
+        d = d.withColumn("_id", same).withColumn("_pid", F.lag("_id").over(w))
+        d = d.filter(F.col("_pid").isNull() | (F.col("_pid") != F.col("_id"))).drop("_pid", "_id")
     fields = [ts, *carry]
-    point = F.struct(*[F.col(c).alias(c) for c in fields])
-    d = d.withColumn("_pt", point)
-    if previous:
-        d = d.withColumn("_prev_in", F.lag("_pt").over(w))
-    if following:
-        d = d.withColumn("_next_in", F.lead("_pt").over(w))
+    d = (d.withColumn("_pt", F.struct(*[F.col(c).alias(c) for c in fields]))
+          .withColumn("_prev_in", F.lag("_pt").over(w))
+          .withColumn("_next_in", F.lead("_pt").over(w)))
+
+    edge = F.col("_prev_in").isNull() | F.col("_next_in").isNull()
+    inner = d.filter(~edge).withColumn("_prev", F.col("_prev_in")).withColumn("_next", F.col("_next_in"))
+    wb = Window.partitionBy(SERIES).orderBy(*order)
+    boundary = (d.filter(edge)
+                 .withColumn("_prev", F.coalesce(F.col("_prev_in"), F.lag("_pt").over(wb)))
+                 .withColumn("_next", F.coalesce(F.col("_next_in"), F.lead("_pt").over(wb))))
+    linked = inner.unionByName(boundary)
 
-    aggs = []
-    if previous:
-        aggs.append(F.max_by("_pt", F.col(ts)).alias("_last"))
-    if following:
-        aggs.append(F.min_by("_pt", F.col(ts)).alias("_first"))
-    summary = d.groupBy(SERIES, BUCKET).agg(*aggs)
-    ws = Window.partitionBy(SERIES).orderBy(BUCKET)
-    cols = [F.col(SERIES).alias("_s2"), F.col(BUCKET).alias("_b2")]
-    if previous:
-        cols.append(F.lag("_last").over(ws).alias("_prev_out"))
-    if following:
-        cols.append(F.lead("_first").over(ws).alias("_next_out"))
-    summary = summary.select(*cols)
-
-    d = d.join(summary, (F.col(SERIES) == F.col("_s2")) & (F.col(BUCKET) == F.col("_b2")), "left")
     out = []
     if previous:
-        prev = F.coalesce(F.col("_prev_in"), F.col("_prev_out"))
-        out += [prev[c].alias(prev_prefix + c) for c in fields]
+        out += [F.col("_prev")[c].alias(prev_prefix + c) for c in fields]
     if following:
-        nxt = F.coalesce(F.col("_next_in"), F.col("_next_out"))
-        out += [nxt[c].alias(next_prefix + c) for c in fields]
-    drop = {"_pt", "_prev_in", "_next_in", "_prev_out", "_next_out", "_s2", "_b2", SERIES, BUCKET}
-    keep = [c for c in d.columns if c not in drop]
-    return d.select(*keep, *out)
+        out += [F.col("_next")[c].alias(next_prefix + c) for c in fields]
+    drop = {"_pt", "_prev_in", "_next_in", "_prev", "_next", SERIES, BUCKET}
+    keep = [c for c in linked.columns if c not in drop]
+    return linked.select(*keep, *out)
 
 
 def running_max_before(df: DataFrame, keys: Sequence, order: Sequence[Column], value: str,

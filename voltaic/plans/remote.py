@@ -22,6 +22,7 @@ from voltaic.operators.vocabulary import (CPU_EXPORT, DISK_BYTE_EXPORTS, DISK_OP
 from voltaic.sources.parsed import Parsed
 from voltaic.sources.series_export import EXPORT_SCHEMA, parse_export_lines, series_entries
 from voltaic.sources.server_maps import parse_server_maps
+from voltaic.sources.spread import spread
 from voltaic.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ XGE_DEVICE = r"^xge[0-9]$"
 
 def export_samples(spark: SparkSession, root: str, measurements=None, first_only: bool = False) -> DataFrame:
     """UTC-timed samples of the export lines (malformed lines left out)."""
-    lines = read_table(spark, root, "export_lines")
+    lines = spread(read_table(spark, root, "export_lines"))
     sites = read_table(spark, root, "sites")
     return parse_export_lines(lines, sites, measurements, first_only).rows
 
