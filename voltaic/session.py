@@ -71,3 +71,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def ship_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions handed to ``applyInPandas`` and friends are pickled by value
+    instead of by module reference, so executors only need pandas, numpy
+    and pyarrow. (Installing the package on the executors, or shipping it
+    with ``--py-files``, works as well.)
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["voltaic"])
