@@ -161,9 +161,14 @@ def suppress_unchanged(df: DataFrame, keys: Sequence, value: Column, ts: str = "
     gap = interval_s * NS_PER_S
     cols = list(df.columns)
     d = df.withColumn("_v", value)
-    linked = link_series(d, keys, ts=ts, carry=["_v"], prefer=prefer, bucket_ns=bucket_ns)
+    linked = link_series(d, keys, ts=ts, carry=["_v"], prefer=prefer, previous=True, following=True,
+                         bucket_ns=bucket_ns)
     start = F.col("prev_" + ts).isNull() | ~F.col("prev__v").eqNullSafe(F.col("_v"))
-    rows = (linked.withColumn("_start", start)
+    continues = F.col("next_" + ts).isNotNull() & F.col("next__v").eqNullSafe(F.col("_v"))
+    linked = linked.withColumn("_start", start).withColumn("_cont", continues)
+    # A run of one point is always emitted; only longer runs need the chain.
+    single = linked.filter(F.col("_start") & ~F.col("_cont")).select(*cols)
+    rows = (linked.filter(~F.col("_start") | F.col("_cont"))
                   .withColumn(SK, F.to_json(F.struct(*[(F.col(k) if isinstance(k, str) else k) for k in keys])))
                   .withColumn(BK, floor_to(F.col(ts), bucket_ns))
                   .withColumn("_t", F.col(ts))
@@ -174,4 +179,5 @@ def suppress_unchanged(df: DataFrame, keys: Sequence, value: Column, ts: str = "
     entries = summaries.groupBy(SK).applyInPandas(_entries(gap), ENTRY_SCHEMA)
     with_entry = rows.join(entries, [SK, BK], "left")
     out_schema = T.StructType([f for f in df.schema.fields])
-    return with_entry.groupBy(SK, BK).applyInPandas(_emit(gap, cols), out_schema)
+    chained = with_entry.groupBy(SK, BK).applyInPandas(_emit(gap, cols), out_schema)
+    return single.unionByName(chained)

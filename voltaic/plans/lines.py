@@ -11,6 +11,7 @@ from voltaic.operators.suppress import suppress_unchanged
 from voltaic.plans.host import agent_points
 from voltaic.sources.line_protocol import parse_lines
 from voltaic.sources.parsed import Parsed
+from voltaic.sources.sinks import format_line, plan_batches, write_batches
 from voltaic.sources.spread import spread
 from voltaic.sources.tables import read_table
 
@@ -45,3 +46,32 @@ def suppress_unchanged_points(spark: SparkSession, root: str) -> DataFrame:
     kept = suppress_unchanged(p, ["measurement", "_series_tags"], F.col("_content"),
                               prefer=[F.col("offset").asc()], interval_s=SUPPRESS_INTERVAL_S)
     return kept.select("offset", "measurement", "server_id", "ts_ns")
+
+
+def export_line_protocol(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed points written back as line-protocol text that parses to the same point."""
+    p = load_line_protocol_parsed(spark, root).rows
+    return p.select("offset", format_line(F.col("measurement"), F.col("tags"), F.col("fields"),
+                                          F.col("text_fields"), F.col("ts_ns")).alias("line"))
+
+
+def facility_points(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct parsed lines that carry ``facility_id``, as ``facility_id, line``."""
+    lines = spread(read_table(spark, root, "agent_lines")).dropDuplicates(["line"])
+    p = parse_lines(lines, keep=("offset",)).rows
+    return (p.withColumn("facility_id", F.col("tags")["facility_id"]).filter(F.col("facility_id").isNotNull())
+             .select("facility_id", format_line(F.col("measurement"), F.col("tags"), F.col("fields"),
+                                                F.col("text_fields"), F.col("ts_ns")).alias("line")))
+
+
+def deliver_batched(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Points delivered to one bucket per facility in batches of at most 1000.
+
+    Returns one row per batch (bucket, batch_no, points). With ``store``
+    the batches are also written there, one folder per bucket and batch.
+    """
+    planned = plan_batches(facility_points(spark, root), "facility_id")
+    if store is not None:
+        write_batches(planned, store, "facility_id")
+    return planned.groupBy(F.col("facility_id").alias("bucket"), "batch_no").agg(
+        F.count(F.lit(1)).cast("int").alias("points"))
