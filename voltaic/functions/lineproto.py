@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One character of a measurement name: anything but backslash, space and
-# comma, or a backslash escape.
-MEASUREMENT = r"(?:[^\\ ,]|\\.)+"
+# A measurement name: characters other than backslash, space and comma, or
+# backslash escapes. Written as an "unrolled loop" (plain run, then escape
+# plus plain run, repeated) so the JVM matcher neither recurses per
+# character nor backtracks.
+MEASUREMENT = r"(?:[^\\ ,]|\\.)[^\\ ,]*(?:\\.[^\\ ,]*)*"
 # Tag keys, tag values and field keys additionally exclude '='.
-TOKEN = r"(?:[^\\ ,=]|\\.)+"
-QUOTED = r'"(?:[^"\\]|\\.)*"'
+TOKEN = r"(?:[^\\ ,=]|\\.)[^\\ ,=]*(?:\\.[^\\ ,=]*)*"
+QUOTED = r'"[^"\\]*(?:\\.[^"\\]*)*"'
 INTEGER = r"[-+]?[0-9]+i"
 UNSIGNED = r"[0-9]+u"
 DECIMAL = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -31,6 +33,12 @@ LINE = f"^({MEASUREMENT}){TAG_SET} {FIELD_SET} ({TIME})$"
 # LINE has a field value that is neither a number, a string nor a boolean.
 LOOSE_LINE = f"^{MEASUREMENT}(?:,{TOKEN}={TOKEN})* {TOKEN}=(?:{QUOTED}|[^ ,\"]*)(?:,{TOKEN}=(?:{QUOTED}|[^ ,\"]*))* {TIME}$"
 
+# Once a line is known to be valid, these cheap patterns cut it apart: the
+# head (measurement and tags) ends at the first unescaped space, the time
+# is the last word, and the measurement ends at the first unescaped comma.
+SPLIT = r"^([^\\ ]*(?:\\.[^\\ ]*)*) (.*) (-?[0-9]+)$"
+HEAD_MEASUREMENT = r"^([^\\,]*(?:\\.[^\\,]*)*)"
+
 TAG_PAIR = f",({TOKEN})=({TOKEN})"
 FIELD_PAIR = f"(?:^|,)({TOKEN})=({FIELD_VALUE})(?=,|$)"
 

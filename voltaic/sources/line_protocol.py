@@ -20,25 +20,27 @@ from voltaic.sources.parsed import Parsed
 POINT_COLUMNS = ["measurement", "tags", "fields", "text_fields", "ts_ns"]
 
 
-def _unescape_all(arr: Column) -> Column:
-    return F.transform(arr, lambda x: lp.unescape(x))
+def _unescape_all(arr: Column, escaped: Column) -> Column:
+    """Unescape every element, but only on lines that contain a backslash."""
+    return F.when(escaped, F.transform(arr, lambda x: lp.unescape(x))).otherwise(arr)
 
 
 def _field_number(raw: Column) -> Column:
-    """Numeric value of a field token, NULL for strings and booleans."""
-    return (
-        F.when(raw.rlike(f"^{lp.INTEGER}$") | raw.rlike(f"^{lp.UNSIGNED}$"),
-               F.substring(raw, F.lit(1), F.length(raw) - 1).try_cast("double"))
-        .when(raw.rlike(f"^{lp.DECIMAL}$"), raw.try_cast("double"))
-    )
+    """Numeric value of a validated field token, NULL for strings and booleans.
+
+    The line already matched the grammar, so a token that is neither quoted
+    nor a boolean word is a number, possibly with an ``i`` or ``u`` suffix.
+    """
+    is_text = raw.startswith('"') | raw.isin("t", "T", "true", "True", "TRUE", "f", "F", "false", "False", "FALSE")
+    return F.when(~is_text, F.regexp_replace(raw, "[iu]$", "").try_cast("double"))
 
 
 def _field_text(raw: Column) -> Column:
     """Text of a string or boolean field token, NULL for numbers."""
     return (
         F.when(raw.startswith('"'), lp.unquote_string(raw))
-        .when(raw.rlike("^(?:true|True|TRUE|t|T)$"), F.lit("true"))
-        .when(raw.rlike("^(?:false|False|FALSE|f|F)$"), F.lit("false"))
+        .when(raw.isin("true", "True", "TRUE", "t", "T"), F.lit("true"))
+        .when(raw.isin("false", "False", "FALSE", "f", "F"), F.lit("false"))
     )
 
 
@@ -72,21 +74,31 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "offset"
     src = src.filter(~(line.isNull() | (F.trim(line) == "") | line.startswith("#")))
 
     strict = line.rlike(lp.LINE)
-    tag_set = F.regexp_extract(line, lp.LINE, 2)
-    field_set = F.regexp_extract(line, lp.LINE, 3)
+    head = F.regexp_extract(line, lp.SPLIT, 1)
+    field_set = F.regexp_extract(line, lp.SPLIT, 2)
+    raw_measurement = F.regexp_extract(head, lp.HEAD_MEASUREMENT, 1)
+    tag_set = F.substring(head, F.length(raw_measurement) + 1, F.length(head))
     staged = src.select(
         *keep,
         line.alias("_line"),
         strict.alias("_ok"),
-        lp.unescape(F.regexp_extract(line, lp.LINE, 1)).alias("measurement"),
-        F.regexp_extract_all(tag_set, F.lit(lp.TAG_PAIR), 1).alias("_tk"),
-        F.regexp_extract_all(tag_set, F.lit(lp.TAG_PAIR), 2).alias("_tv"),
-        F.regexp_extract_all(field_set, F.lit(lp.FIELD_PAIR), 1).alias("_fk"),
-        F.regexp_extract_all(field_set, F.lit(lp.FIELD_PAIR), 2).alias("_fv"),
-        F.regexp_extract(line, lp.LINE, 4).try_cast("bigint").alias("ts_ns"),
+        line.contains("\\").alias("_esc"),
+        raw_measurement.alias("_m"),
+        tag_set.alias("_tags"),
+        field_set.alias("_fields"),
+        F.regexp_extract(line, lp.SPLIT, 3).try_cast("bigint").alias("ts_ns"),
+    )
+    staged = staged.select(
+        *keep, "_line", "_ok", "_esc", "_fields", "ts_ns",
+        F.when(F.col("_esc"), lp.unescape(F.col("_m"))).otherwise(F.col("_m")).alias("measurement"),
+        F.when(F.col("_ok"), F.regexp_extract_all("_tags", F.lit(lp.TAG_PAIR), 1)).alias("_tk"),
+        F.when(F.col("_ok"), F.regexp_extract_all("_tags", F.lit(lp.TAG_PAIR), 2)).alias("_tv"),
+        F.when(F.col("_ok"), F.regexp_extract_all("_fields", F.lit(lp.FIELD_PAIR), 1)).alias("_fk"),
+        F.when(F.col("_ok"), F.regexp_extract_all("_fields", F.lit(lp.FIELD_PAIR), 2)).alias("_fv"),
     )
-    tk = _unescape_all(F.col("_tk"))
-    fk = _unescape_all(F.col("_fk"))
+    esc = F.col("_esc")
+    tk = _unescape_all(F.col("_tk"), esc)
+    fk = _unescape_all(F.col("_fk"), esc)
     unique_tags = F.size(F.array_distinct(tk)) == F.size(tk)
     unique_fields = F.size(F.array_distinct(fk)) == F.size(fk)
     good = F.col("_ok") & F.col("ts_ns").isNotNull() & unique_tags & unique_fields
@@ -94,15 +106,17 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "offset"
     pairs = F.arrays_zip(fk.alias("k"), F.col("_fv").alias("v"))
     numeric = F.filter(F.transform(pairs, lambda p: F.struct(p["k"].alias("k"), _field_number(p["v"]).alias("v"))),
                        lambda p: p["v"].isNotNull())
-    textual = F.filter(F.transform(pairs, lambda p: F.struct(p["k"].alias("k"), _field_text(p["v"]).alias("v"))),
-                       lambda p: p["v"].isNotNull())
+    has_text = F.col("_fields").contains('"') | F.col("_fields").rlike("=[tTfF]")
+    textual = F.when(has_text, F.filter(
+        F.transform(pairs, lambda p: F.struct(p["k"].alias("k"), _field_text(p["v"]).alias("v"))),
+        lambda p: p["v"].isNotNull())).otherwise(F.array().cast("array<struct<k:string,v:string>>"))
 
     # The maps are built only for valid rows: CASE evaluates lazily, so a
     # repeated key never reaches map construction (which would raise).
     points = staged.filter(good).select(
         *keep,
         "measurement",
-        F.when(good, F.map_from_arrays(tk, _unescape_all(F.col("_tv")))).alias("tags"),
+        F.when(good, F.map_from_arrays(tk, _unescape_all(F.col("_tv"), esc))).alias("tags"),
         F.when(good, F.map_from_entries(numeric)).alias("fields"),
         F.when(good, F.map_from_entries(textual)).alias("text_fields"),
         "ts_ns",

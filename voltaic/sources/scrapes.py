@@ -16,10 +16,12 @@ from voltaic.operators.enrich import join_dimension
 from voltaic.sources.parsed import Parsed
 
 NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-LABEL = r'[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'
+# Label values are written as "unrolled loops" so the JVM matcher does not
+# recurse once per character on long values.
+LABEL = r'[a-zA-Z_][a-zA-Z0-9_]*="[^"\\]*(?:\\.[^"\\]*)*"'
 VALUE = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN|[-+]?Inf"
 SAMPLE = rf"^({NAME})(?:\{{((?:{LABEL}(?:,{LABEL})*,?)?)\}})?[ \t]+({VALUE})(?:[ \t]+(-?[0-9]+))?[ \t]*$"
-LABEL_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
+LABEL_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="([^"\\]*(?:\\.[^"\\]*)*)"'
 TYPE_LINE = r"(?m)^#[ \t]+TYPE[ \t]+(\S+)[ \t]+(\S+)"
 # Stand-in for an escaped backslash while the other escapes are resolved.
 _HOLD = "\u0000"

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from voltaic.sources.parsed import Parsed
 
-_STR = r'"((?:[^"\\]|\\.)*)"'
-_PAIR = r'"(?:[^"\\]|\\.)*"\s*:\s*"(?:[^"\\]|\\.)*"'
-OBJECT = rf"^\s*\{{\s*(?:{_PAIR}\s*(?:,\s*{_PAIR}\s*)*)?\}}\s*$"
+# A JSON string, as an "unrolled loop" (no per-character recursion).
+_STR = r'"([^"\\]*(?:\\.[^"\\]*)*)"'
 PAIR = rf"{_STR}\s*:\s*{_STR}"
 
 
@@ -32,7 +31,10 @@ def current_maps(server_maps: DataFrame) -> DataFrame:
 def parse_server_maps(server_maps: DataFrame) -> Parsed:
     """``site_id, instance, server_id, published_at`` from the current maps."""
     cur = current_maps(server_maps)
-    ok = F.col("body").rlike(OBJECT)
+    # A valid map is a JSON object whose every member is a string pair.
+    keys = F.json_object_keys("body")
+    ok = F.coalesce(keys.isNotNull() & (F.size(keys) == F.size(F.regexp_extract_all("body", F.lit(PAIR), 1))),
+                    F.lit(False))
     good = cur.filter(ok).select(
         "site_id", "map_id", "published_at",
         F.posexplode(F.arrays_zip(F.regexp_extract_all("body", F.lit(PAIR), 1).alias("k"),
