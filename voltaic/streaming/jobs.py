@@ -153,7 +153,7 @@ def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "1 hour") -
     text) expires one day after its last copy."""
     ship_code()
     lines = agent_lines.filter((F.col("line") != "") & ~F.col("line").startswith("#"))
-    lines = lines.withColumn("_us", F.unix_micros("received_at")).withWatermark("received_at", watermark_delay)
+    lines = lines.withColumn("landed_us", F.unix_micros("received_at")).withWatermark("received_at", watermark_delay)
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
@@ -163,11 +163,11 @@ def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "1 hour") -
         rows = pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable")
         keep = []
         for r in rows.itertuples(index=False):
-            if last is None or int(r._us) - last > REPLAY_WINDOW_US:
+            if last is None or int(r.landed_us) - last > REPLAY_WINDOW_US:
                 keep.append(True)
             else:
                 keep.append(False)
-            last = int(r._us) if last is None else max(last, int(r._us))
+            last = int(r.landed_us) if last is None else max(last, int(r.landed_us))
         state.update((last,))
         state.setTimeoutTimestamp(last // 1000 + REPLAY_WINDOW_US // 1000 + 1)
         if any(keep):
@@ -175,3 +175,98 @@ def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "1 hour") -
 
     return lines.groupBy("agent", "line").applyInPandasWithState(fn, DEDUP_OUT, SEEN_STATE, "append",
                                                                   "EventTimeTimeout")
+
+
+def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay: str = "24 hours"):
+    """Keyed histories and rejects of arriving export samples.
+
+    Identical samples (measurement, labels, time, value) are written once;
+    the de-duplication state of a sample is kept until the event-time
+    watermark is ``dedupe_delay`` past it, which covers the re-sent
+    lookback of overlapping exports.
+    """
+    from voltaic.functions.timeconv import ns_to_ts, utc_date
+    from voltaic.operators.vocabulary import STREAM_KEYS
+    from voltaic.plans.remote import _key_columns, _missing_key
+    from voltaic.sources.series_export import series_entries
+
+    s = parse_export_lines(export_lines, sites).rows
+    known = F.col("measurement").isin(list(STREAM_KEYS))
+    rejects = s.filter(~known | _missing_key()).select(
+        "line_id", "pos", F.when(~known, F.lit("unknown measurement")).otherwise(F.lit("missing key label")).alias("reason"),
+        "measurement", F.to_json("tags").alias("labels"))
+    good = (s.filter(known & ~_missing_key())
+             .withColumn("_labels", F.to_json(series_entries()))
+             .withColumn("event_time", ns_to_ts("ts_ns"))
+             .withWatermark("event_time", dedupe_delay)
+             .dropDuplicates(["measurement", "_labels", "ts_ns", "value", "event_time"]))
+    rows = good.select("measurement", *_key_columns(), "value", "ts_ns", utc_date("ts_ns").alias("date"))
+    return rows, rejects
+
+
+def latest_updates(export_lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Keyed samples of arriving exports, ready for ``merge_latest``."""
+    from voltaic.operators.vocabulary import STREAM_KEYS
+    from voltaic.plans.remote import _key_columns
+
+    s = parse_export_lines(export_lines, sites, list(STREAM_KEYS)).rows
+    return s.select("measurement", *_key_columns(), "ts_ns", "value", "line_id", "pos")
+
+
+LATEST_KEYS = ["measurement", "instance", "cpu", "mode", "device"]
+LATEST_RANK = ["ts_ns", "line_id", "pos"]
+
+
+def grid_updates(responses: DataFrame) -> DataFrame:
+    """Non-null hourly grid values of arriving responses, ready for ``merge_latest``."""
+    from voltaic.operators.vocabulary import GRID_FIELDS, map_names
+    from voltaic.sources.grid_history import parse_grid
+
+    h = parse_grid(responses).rows
+    fields = {dt: f for dt, (_k, f) in GRID_FIELDS.items()}
+    h = h.withColumn("field", map_names(F.col("data_type"), fields))
+    return h.filter(F.col("field").isNotNull() & F.col("value").isNotNull()).select(
+        "site_id", "field", "ts_ns", "value", "polled_at", "response_id")
+
+
+GRID_KEYS = ["site_id", "field", "ts_ns"]
+GRID_RANK = ["polled_at", "response_id"]
+
+
+def enrich_with_pods(scrapes: DataFrame, listings: DataFrame, agents: DataFrame):
+    """Container CPU samples of a batch of scrapes labelled with their pod's
+    labels as known at scrape time (latest listing at or before it).
+
+    Works on static DataFrames; run it per micro-batch with the listings
+    read afresh, so newly landed listings are seen. Returns (rows, rejects).
+    """
+    from pyspark.sql import Window
+
+    from voltaic.plans.containers import merge_labels, pod_id_of
+    from voltaic.sources.listings import pod_mentions
+
+    s = parse_scrapes(scrapes.select("scrape_id", "agent", "scraped_at", "body"), agents,
+                      names=["container_cpu_usage_seconds_total"]).rows
+    s = s.withColumn("id", F.col("tags")["id"]).withColumn("pod_id", pod_id_of())
+    s = s.join(scrapes.select("scrape_id", "scraped_at"), "scrape_id")
+    has_pod = s.filter(F.col("pod_id").isNotNull())
+    m = pod_mentions(listings).join(has_pod.select("pod_id").distinct(), "pod_id", "left_semi")
+    events = (has_pod.select("pod_id", F.col("scraped_at").alias("t"), F.lit(1).alias("kind"),
+                             F.lit(None).cast("long").alias("listing_id"), F.lit(None).cast("long").alias("pos"),
+                             F.lit(None).cast("map<string,string>").alias("pod_labels"), "scrape_id", "sample_no")
+              .unionByName(m.select("pod_id", F.col("listed_at").alias("t"), F.lit(0).alias("kind"), "listing_id",
+                                    F.col("pos").cast("long").alias("pos"), F.col("labels").alias("pod_labels"),
+                                    F.lit(None).cast("long").alias("scrape_id"),
+                                    F.lit(None).cast("int").alias("sample_no"))))
+    w = Window.partitionBy("pod_id").orderBy("t", "kind", "listing_id", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    asof = (events.withColumn("_labels", F.last("pod_labels", ignorenulls=True).over(w))
+                  .filter(F.col("kind") == 1).select("scrape_id", "sample_no", "_labels"))
+    joined = s.join(asof, ["scrape_id", "sample_no"], "left")
+    good = joined.filter(F.col("_labels").isNotNull()).select(
+        "scrape_id", "sample_no", "server_id", "pod_id", "value", "ts_ns",
+        merge_labels("tags", "_labels").alias("labels"))
+    reason = (F.when(F.col("id").isNull(), F.lit("no cgroup id"))
+               .when(F.col("pod_id").isNull(), F.lit("cgroup of no pod"))
+               .otherwise(F.lit("pod not listed by scrape time")))
+    rejects = joined.filter(F.col("_labels").isNull()).select("scrape_id", "sample_no", reason.alias("reason"))
+    return good, rejects
