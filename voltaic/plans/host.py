@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voltaic.operators.dedupe import pick
 from voltaic.operators.series import link_series, prepared
 from voltaic.operators.vocabulary import HOST_FIELDS, map_names
-from voltaic.sources.line_protocol import parse_lines
+from voltaic.sources.line_protocol import measurement_prefilter, parse_lines
 from voltaic.sources.spread import spread
 from voltaic.sources.tables import read_table
 
@@ -37,8 +37,10 @@ SECONDS_PER_HOUR = 3_600
 
 def agent_points(spark: SparkSession, root: str, measurements: Sequence[str] | None = None) -> DataFrame:
     """Parsed agent points that carry ``server_id`` (promoted to a column)."""
-    lines = spread(read_table(spark, root, "agent_lines"))
-    points = parse_lines(lines, measurements=measurements).rows
+    lines = read_table(spark, root, "agent_lines")
+    if measurements is not None:
+        lines = lines.filter(measurement_prefilter(F.col("line"), measurements))
+    points = parse_lines(spread(lines)).rows
     return points.withColumn("server_id", F.col("tags")["server_id"]).filter(F.col("server_id").isNotNull())
 
 

@@ -30,8 +30,7 @@ def parse_polls(polls: DataFrame) -> Parsed:
     """
     j = F.from_json("response", POLL_SCHEMA)
     decoded = polls.withColumn("_result", j["result"])
-    items = decoded.filter(F.col("_result").isNotNull()).select(
-        "poll_id", "site_id", "polled_at", F.explode(last_per_key(F.col("_result"))).alias("it"))
+    items = decoded.select("poll_id", "site_id", "polled_at", F.explode(last_per_key(F.col("_result"))).alias("it"))
     value_ok = F.coalesce(F.col("it.lastvalue").rlike(DECIMAL), F.lit(False))
     clock_ok = F.coalesce(F.col("it.lastclock").rlike(INTEGER), F.lit(False))
     rows = items.filter(value_ok & clock_ok).select(

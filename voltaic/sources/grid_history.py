@@ -22,8 +22,7 @@ def parse_grid(responses: DataFrame) -> Parsed:
     """
     j = F.from_json("body", GRID_SCHEMA)
     decoded = responses.withColumn("_h", j["history"])
-    entries = decoded.filter(F.col("_h").isNotNull()).select(
-        "response_id", "site_id", "data_type", "polled_at", F.explode("_h").alias("e"))
+    entries = decoded.select("response_id", "site_id", "data_type", "polled_at", F.explode("_h").alias("e"))
     ts = F.col("e.datetime").try_cast("timestamp")
     value = F.lit(None).cast("double")
     for data_type, (key, _field) in GRID_FIELDS.items():

@@ -97,8 +97,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "offset"
         F.when(F.col("_ok"), F.regexp_extract_all("_fields", F.lit(lp.FIELD_PAIR), 2)).alias("_fv"),
     )
     esc = F.col("_esc")
-    tk = _unescape_all(F.col("_tk"), esc)
-    fk = _unescape_all(F.col("_fk"), esc)
+    staged = staged.select(
+        *keep, "_line", "_ok", "_fields", "ts_ns", "measurement", "_fv",
+        _unescape_all(F.col("_tk"), esc).alias("_tku"),
+        _unescape_all(F.col("_tv"), esc).alias("_tvu"),
+        _unescape_all(F.col("_fk"), esc).alias("_fku"),
+    )
+    tk, fk = F.col("_tku"), F.col("_fku")
     unique_tags = F.size(F.array_distinct(tk)) == F.size(tk)
     unique_fields = F.size(F.array_distinct(fk)) == F.size(fk)
     good = F.col("_ok") & F.col("ts_ns").isNotNull() & unique_tags & unique_fields
@@ -111,16 +116,19 @@ def parse_lines(lines: DataFrame, line_col: str = "line", id_col: str = "offset"
         F.transform(pairs, lambda p: F.struct(p["k"].alias("k"), _field_text(p["v"]).alias("v"))),
         lambda p: p["v"].isNotNull())).otherwise(F.array().cast("array<struct<k:string,v:string>>"))
 
-    # The maps are built only for valid rows: CASE evaluates lazily, so a
-    # repeated key never reaches map construction (which would raise).
-    points = staged.filter(good).select(
-        *keep,
-        "measurement",
-        F.when(good, F.map_from_arrays(tk, _unescape_all(F.col("_tv"), esc))).alias("tags"),
-        F.when(good, F.map_from_entries(numeric)).alias("fields"),
-        F.when(good, F.map_from_entries(textual)).alias("text_fields"),
-        "ts_ns",
+    # Valid rows become one point each through a generator: there is no
+    # filter for the optimizer to push below the projections (which would
+    # evaluate the regular expressions twice), and the maps are only built
+    # for valid rows, so a repeated key never reaches map construction.
+    point = F.struct(
+        *[F.col(c).alias(c) for c in keep],
+        F.col("measurement").alias("measurement"),
+        F.map_from_arrays(tk, F.col("_tvu")).alias("tags"),
+        F.map_from_entries(numeric).alias("fields"),
+        F.map_from_entries(textual).alias("text_fields"),
+        F.col("ts_ns").alias("ts_ns"),
     )
+    points = staged.select(F.inline(F.when(good, F.array(point))))
 
     reason = (
         F.when(F.col("_line").rlike("  |,,|^ | $|, | ,"), F.lit("doubled separator"))

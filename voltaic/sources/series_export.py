@@ -52,12 +52,14 @@ def parse_export_lines(lines: DataFrame, sites: DataFrame,
     """
     d = _decoded(lines, measurements)
     j = F.col("_j")
-    good = d.filter(_valid(j))
-    exploded = good.select(
+    # Invalid lines explode a NULL array and give no rows; no separate filter
+    # means the JSON is decoded once.
+    pairs = F.when(_valid(j), F.arrays_zip(j["values"].alias("value"), j["timestamps"].alias("raw_ms")))
+    exploded = d.select(
         "line_id", "site_id", "polled_at",
         j["metric"]["__name__"].alias("measurement"),
         F.map_filter(j["metric"], lambda k, v: k != "__name__").alias("tags"),
-        F.posexplode(F.arrays_zip(j["values"].alias("value"), j["timestamps"].alias("raw_ms"))).alias("pos", "_s"),
+        F.posexplode(pairs).alias("pos", "_s"),
     ).select("line_id", F.col("pos").cast("int").alias("pos"), "site_id", "polled_at", "measurement", "tags",
              F.col("_s.value").alias("value"), F.col("_s.raw_ms").alias("raw_ms"))
     if first_only:
