@@ -40,6 +40,7 @@ from voltaic.session import ship_code
 
 SK = "_sk"
 BK = "_bk"
+GROUPS_PER_PARTITION = 4
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField(SK, T.StringType()),
@@ -66,83 +67,110 @@ def _chain(t: np.ndarray, start: int, end: int, gap: int) -> list[int]:
     return kept
 
 
-def _run_starts(flags: np.ndarray) -> list[int]:
-    return [int(i) for i in np.flatnonzero(flags)]
-
-
-def _tail_exit(t: np.ndarray, starts: list[int], n: int, gap: int):
-    """Last emitted time of a bucket whose leading stretch ends at a run start."""
-    if not starts:
-        return None
-    last_start = starts[-1]
-    return int(t[_chain(t, last_start, n, gap)[-1]])
-
-
-def _summarize(gap: int, bucket_ns: int):
+def _unit_summary(t: np.ndarray, flags: np.ndarray, bucket: int, gap: int):
+    """Leading-stretch candidates and exits, and the exit after the last run start."""
+    starts = [int(i) for i in np.flatnonzero(flags)]
+    n = len(t)
+    m = starts[0] if starts else n
+    lead_ts: list[int] = []
+    lead_exit: list[int] = []
+    if m > 0:
+        nxt = np.searchsorted(t[:m], t[:m] + gap, side="left")
+        exit_idx = np.empty(m, dtype=np.int64)
+        for i in range(m - 1, -1, -1):
+            exit_idx[i] = i if nxt[i] >= m else exit_idx[nxt[i]]
+        c_max = int(np.searchsorted(t[:m], bucket + gap, side="left"))
+        upto = min(c_max, m - 1) + 1
+        lead_ts = [int(x) for x in t[:upto]]
+        lead_exit = [int(t[exit_idx[c]]) for c in range(upto)]
+    tail = int(t[_chain(t, starts[-1], n, gap)[-1]]) if starts else None
+    return m, lead_ts, lead_exit, tail
+
+
+def _unit_keep(t: np.ndarray, flags: np.ndarray, entry, gap: int) -> np.ndarray:
+    starts = [int(i) for i in np.flatnonzero(flags)]
+    n = len(t)
+    m = starts[0] if starts else n
+    keep = np.zeros(n, dtype=bool)
+    if m > 0:
+        c = 0 if entry is None or pd.isna(entry) else int(np.searchsorted(t[:m], int(entry) + gap, side="left"))
+        keep[_chain(t, c, m, gap)] = True
+    bounds = starts + [n]
+    for s, e in zip(bounds[:-1], bounds[1:]):
+        keep[_chain(t, s, e, gap)] = True
+    return keep
+
+
+def _units(pdf: pd.DataFrame):
+    """Sort by (series, bucket, time) and yield each unit's row slice."""
+    pdf = pdf.sort_values([SK, BK, "_t"], kind="stable").reset_index(drop=True)
+    sk = pdf[SK].to_numpy()
+    bk = pdf[BK].to_numpy(dtype=np.int64)
+    change = np.ones(len(pdf), dtype=bool)
+    if len(pdf) > 1:
+        change[1:] = (sk[1:] != sk[:-1]) | (bk[1:] != bk[:-1])
+    bounds = list(np.flatnonzero(change)) + [len(pdf)]
+    return pdf, list(zip(bounds[:-1], bounds[1:]))
+
+
+def _summarize(gap: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t", kind="stable")
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        starts = _run_starts(pdf["_start"].to_numpy(dtype=bool))
-        n = len(t)
-        m = starts[0] if starts else n
-        lead_ts: list[int] = []
-        lead_exit: list[int] = []
-        if m > 0:
-            nxt = np.searchsorted(t[:m], t[:m] + gap, side="left")
-            exit_idx = np.empty(m, dtype=np.int64)
-            for i in range(m - 1, -1, -1):
-                exit_idx[i] = i if nxt[i] >= m else exit_idx[nxt[i]]
-            bucket = int(pdf[BK].iloc[0])
-            c_max = int(np.searchsorted(t[:m], bucket + gap, side="left"))
-            upto = min(c_max, m - 1) + 1
-            lead_ts = [int(x) for x in t[:upto]]
-            lead_exit = [int(t[exit_idx[c]]) for c in range(upto)]
-        return pd.DataFrame({
-            SK: [pdf[SK].iloc[0]], BK: [int(pdf[BK].iloc[0])], "lead_len": [m],
-            "lead_ts": [lead_ts], "lead_exit": [lead_exit], "tail_exit": [_tail_exit(t, starts, n, gap)],
-        })
+        pdf, units = _units(pdf)
+        t_all = pdf["_t"].to_numpy(dtype=np.int64)
+        f_all = pdf["_start"].to_numpy(dtype=bool)
+        out = {SK: [], BK: [], "lead_len": [], "lead_ts": [], "lead_exit": [], "tail_exit": []}
+        for a, b in units:
+            bucket = int(pdf[BK].iat[a])
+            m, lead_ts, lead_exit, tail = _unit_summary(t_all[a:b], f_all[a:b], bucket, gap)
+            out[SK].append(pdf[SK].iat[a])
+            out[BK].append(bucket)
+            out["lead_len"].append(m)
+            out["lead_ts"].append(lead_ts)
+            out["lead_exit"].append(lead_exit)
+            out["tail_exit"].append(tail)
+        return pd.DataFrame(out)
     return fn
 
 
 def _entries(gap: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BK)
-        last = None
+        pdf = pdf.sort_values([SK, BK], kind="stable").reset_index(drop=True)
+        series = pdf[SK].to_numpy()
+        lead_len = pdf["lead_len"].to_numpy()
+        lead_ts_all = pdf["lead_ts"].to_numpy()
+        lead_exit_all = pdf["lead_exit"].to_numpy()
+        tail_all = pdf["tail_exit"].to_numpy()
         entries = []
-        for row in pdf.itertuples(index=False):
+        last = None
+        current = None
+        for i in range(len(pdf)):
+            if series[i] != current:
+                current, last = series[i], None
             entries.append(last)
-            m = int(row.lead_len)
+            m = int(lead_len[i])
             exit_time = last
             if m > 0 and last is not None:
-                lead_ts = np.asarray(row.lead_ts, dtype=np.int64)
+                lead_ts = np.asarray(lead_ts_all[i], dtype=np.int64)
                 c = int(np.searchsorted(lead_ts, last + gap, side="left"))
                 if c < len(lead_ts):
-                    exit_time = int(row.lead_exit[c])
+                    exit_time = int(lead_exit_all[i][c])
             elif m > 0:
-                exit_time = int(row.lead_exit[0]) if len(row.lead_exit) else None
-            if row.tail_exit is not None and not pd.isna(row.tail_exit):
-                exit_time = int(row.tail_exit)
+                exit_time = int(lead_exit_all[i][0]) if len(lead_exit_all[i]) else None
+            if tail_all[i] is not None and not pd.isna(tail_all[i]):
+                exit_time = int(tail_all[i])
             last = exit_time
-        return pd.DataFrame({SK: pdf[SK].to_numpy(), BK: pdf[BK].to_numpy(),
-                             "entry": pd.array(entries, dtype="Int64")})
+        return pd.DataFrame({SK: series, BK: pdf[BK].to_numpy(), "entry": pd.array(entries, dtype="Int64")})
     return fn
 
 
 def _emit(gap: int, columns: list[str]):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t", kind="stable").reset_index(drop=True)
-        t = pdf["_t"].to_numpy(dtype=np.int64)
-        starts = _run_starts(pdf["_start"].to_numpy(dtype=bool))
-        n = len(t)
-        m = starts[0] if starts else n
-        keep = np.zeros(n, dtype=bool)
-        if m > 0:
-            entry = pdf["entry"].iloc[0]
-            c = 0 if pd.isna(entry) else int(np.searchsorted(t[:m], int(entry) + gap, side="left"))
-            keep[_chain(t, c, m, gap)] = True
-        bounds = starts + [n]
-        for s, e in zip(bounds[:-1], bounds[1:]):
-            keep[_chain(t, s, e, gap)] = True
+        pdf, units = _units(pdf)
+        t_all = pdf["_t"].to_numpy(dtype=np.int64)
+        f_all = pdf["_start"].to_numpy(dtype=bool)
+        keep = np.zeros(len(pdf), dtype=bool)
+        for a, b in units:
+            keep[a:b] = _unit_keep(t_all[a:b], f_all[a:b], pdf["entry"].iat[a], gap)
         return pdf.loc[keep, columns]
     return fn
 
@@ -174,10 +202,16 @@ def suppress_unchanged(df: DataFrame, keys: Sequence, value: Column, ts: str = "
                   .withColumn("_t", F.col(ts))
                   .select(*cols, SK, BK, "_t", "_start"))
 
-    summaries = rows.select(SK, BK, "_t", "_start").groupBy(SK, BK).applyInPandas(
-        _summarize(gap, bucket_ns), SUMMARY_SCHEMA)
-    entries = summaries.groupBy(SK).applyInPandas(_entries(gap), ENTRY_SCHEMA)
+    # Many (series, day) units share one pandas call: units are hashed into
+    # a few groups per shuffle partition, so a call holds about one shuffle
+    # partition's rows and never more than whole units.
+    groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * GROUPS_PER_PARTITION
+    rows = rows.withColumn("_grp", F.pmod(F.xxhash64(SK, BK), F.lit(groups)))
+    summaries = rows.select("_grp", SK, BK, "_t", "_start").groupBy("_grp").applyInPandas(
+        _summarize(gap), SUMMARY_SCHEMA)
+    entries = (summaries.withColumn("_sgrp", F.pmod(F.xxhash64(SK), F.lit(groups)))
+                        .groupBy("_sgrp").applyInPandas(_entries(gap), ENTRY_SCHEMA))
     with_entry = rows.join(entries, [SK, BK], "left")
     out_schema = T.StructType([f for f in df.schema.fields])
-    chained = with_entry.groupBy(SK, BK).applyInPandas(_emit(gap, cols), out_schema)
+    chained = with_entry.groupBy("_grp").applyInPandas(_emit(gap, cols), out_schema)
     return single.unionByName(chained)
