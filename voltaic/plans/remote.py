@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.functions.timeconv import (NS_PER_DAY, floor_to, ns_to_ts, offset_rule_utc_ns,
+from voltaic.functions.timeconv import (floor_to, ns_to_ts, offset_rule_utc_ns,
                                         seconds_between, utc_date, wall_ms_to_utc_ns,
                                         whole_seconds_between)
 from voltaic.operators.enrich import attach_server_id, join_dimension
@@ -190,7 +190,7 @@ def remote_disk(spark: SparkSession, root: str) -> DataFrame:
     return _remote_deltas(spark, root, DISK_BYTE_EXPORTS + DISK_OP_EXPORTS)
 
 
-def _key_columns(measurement_col: str = "measurement"):
+def key_columns(measurement_col: str = "measurement"):
     """instance, cpu, mode, device promoted from the labels; NULL when not part of the key."""
     m = F.col(measurement_col)
     out = []
@@ -200,7 +200,7 @@ def _key_columns(measurement_col: str = "measurement"):
     return out
 
 
-def _missing_key(measurement_col: str = "measurement"):
+def missing_key_label(measurement_col: str = "measurement"):
     m = F.col(measurement_col)
     cond = F.lit(False)
     for meas, keys in STREAM_KEYS.items():
@@ -213,7 +213,7 @@ def _missing_key(measurement_col: str = "measurement"):
 
 def latest_sample_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Current value per primary key of the ten keyed telemetry streams."""
-    s = export_samples(spark, root, list(STREAM_KEYS)).select("measurement", *_key_columns(), "ts_ns", "value",
+    s = export_samples(spark, root, list(STREAM_KEYS)).select("measurement", *key_columns(), "ts_ns", "value",
                                                               "polled_at", "line_id", "pos")
     keys = ["measurement", "instance", "cpu", "mode", "device"]
     rank = F.struct("ts_ns", "polled_at", "line_id", "pos")
@@ -225,14 +225,14 @@ def route_keyed_streams_parsed(spark: SparkSession, root: str) -> Parsed:
     """Keyed histories plus the samples that cannot be routed."""
     s = export_samples(spark, root)
     known = F.col("measurement").isin(list(STREAM_KEYS))
-    routable = s.filter(known & ~_missing_key())
-    rejects = s.filter(~known | _missing_key()).select(
+    routable = s.filter(known & ~missing_key_label())
+    rejects = s.filter(~known | missing_key_label()).select(
         "line_id", "pos",
         F.when(~known, F.lit("unknown measurement")).otherwise(F.lit("missing key label")).alias("reason"),
         "measurement", "tags")
     routed = (routable.withColumn("_entries", series_entries())
                       .dropDuplicates(["measurement", "_entries", "ts_ns", "value"]).drop("_entries"))
-    rows = routed.select("measurement", *_key_columns(), "tags", "value", "ts_ns",
+    rows = routed.select("measurement", *key_columns(), "tags", "value", "ts_ns",
                          ns_to_ts("ts_ns").alias("event_time"), utc_date("ts_ns").alias("date"))
     return Parsed(rows, rejects)
 

@@ -8,21 +8,25 @@ arrived more than a day behind their series and were counted).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltaic.functions.timeconv import ns_to_ts, utc_date
 from voltaic.operators.enrich import attach_server_id, join_dimension
 from voltaic.operators.vocabulary import (CPU_EXPORT, DISK_BYTE_EXPORTS, DISK_OP_EXPORTS, FACILITY_ITEMS,
-                                          NETWORK_EXPORTS, POWER_EXPORT)
+                                          GRID_FIELDS, NETWORK_EXPORTS, POWER_EXPORT, STREAM_KEYS, map_names)
+from voltaic.plans.containers import merge_labels, pod_id_of
 from voltaic.plans.host import (CPU_DRAM_FIELD, CPU_PACKAGE_FIELD, DISK_FIELDS, DISK_NAMES, NET_FIELDS,
                                 POWER_SENSOR)
-from voltaic.plans.remote import XGE_DEVICE
+from voltaic.plans.remote import XGE_DEVICE, key_columns, missing_key_label
 from voltaic.session import ship_code
 from voltaic.sources.facility_polls import parse_polls
+from voltaic.sources.grid_history import parse_grid
 from voltaic.sources.line_protocol import parse_lines
+from voltaic.sources.listings import pod_mentions
 from voltaic.sources.scrapes import parse_scrapes
-from voltaic.sources.series_export import parse_export_lines
+from voltaic.sources.series_export import parse_export_lines, series_entries
 from voltaic.streaming.series_state import ordered_series
 
 
@@ -185,32 +189,24 @@ def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay:
     watermark is ``dedupe_delay`` past it, which covers the re-sent
     lookback of overlapping exports.
     """
-    from voltaic.functions.timeconv import ns_to_ts, utc_date
-    from voltaic.operators.vocabulary import STREAM_KEYS
-    from voltaic.plans.remote import _key_columns, _missing_key
-    from voltaic.sources.series_export import series_entries
-
     s = parse_export_lines(export_lines, sites).rows
     known = F.col("measurement").isin(list(STREAM_KEYS))
-    rejects = s.filter(~known | _missing_key()).select(
+    rejects = s.filter(~known | missing_key_label()).select(
         "line_id", "pos", F.when(~known, F.lit("unknown measurement")).otherwise(F.lit("missing key label")).alias("reason"),
         "measurement", F.to_json("tags").alias("labels"))
-    good = (s.filter(known & ~_missing_key())
+    good = (s.filter(known & ~missing_key_label())
              .withColumn("_labels", F.to_json(series_entries()))
              .withColumn("event_time", ns_to_ts("ts_ns"))
              .withWatermark("event_time", dedupe_delay)
              .dropDuplicates(["measurement", "_labels", "ts_ns", "value", "event_time"]))
-    rows = good.select("measurement", *_key_columns(), "value", "ts_ns", utc_date("ts_ns").alias("date"))
+    rows = good.select("measurement", *key_columns(), "value", "ts_ns", utc_date("ts_ns").alias("date"))
     return rows, rejects
 
 
 def latest_updates(export_lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Keyed samples of arriving exports, ready for ``merge_latest``."""
-    from voltaic.operators.vocabulary import STREAM_KEYS
-    from voltaic.plans.remote import _key_columns
-
     s = parse_export_lines(export_lines, sites, list(STREAM_KEYS)).rows
-    return s.select("measurement", *_key_columns(), "ts_ns", "value", "line_id", "pos")
+    return s.select("measurement", *key_columns(), "ts_ns", "value", "line_id", "pos")
 
 
 LATEST_KEYS = ["measurement", "instance", "cpu", "mode", "device"]
@@ -219,9 +215,6 @@ LATEST_RANK = ["ts_ns", "line_id", "pos"]
 
 def grid_updates(responses: DataFrame) -> DataFrame:
     """Non-null hourly grid values of arriving responses, ready for ``merge_latest``."""
-    from voltaic.operators.vocabulary import GRID_FIELDS, map_names
-    from voltaic.sources.grid_history import parse_grid
-
     h = parse_grid(responses).rows
     fields = {dt: f for dt, (_k, f) in GRID_FIELDS.items()}
     h = h.withColumn("field", map_names(F.col("data_type"), fields))
@@ -240,11 +233,6 @@ def enrich_with_pods(scrapes: DataFrame, listings: DataFrame, agents: DataFrame)
     Works on static DataFrames; run it per micro-batch with the listings
     read afresh, so newly landed listings are seen. Returns (rows, rejects).
     """
-    from pyspark.sql import Window
-
-    from voltaic.plans.containers import merge_labels, pod_id_of
-    from voltaic.sources.listings import pod_mentions
-
     s = parse_scrapes(scrapes.select("scrape_id", "agent", "scraped_at", "body"), agents,
                       names=["container_cpu_usage_seconds_total"]).rows
     s = s.withColumn("id", F.col("tags")["id"]).withColumn("pod_id", pod_id_of())
