@@ -35,8 +35,15 @@ COMPAT_JOULES_PER_WATT_HOUR = 3_600_000
 SECONDS_PER_HOUR = 3_600
 
 
-def agent_points(spark: SparkSession, root: str, measurements: Sequence[str] | None = None) -> DataFrame:
-    """Parsed agent points that carry ``server_id`` (promoted to a column)."""
+def agent_points(spark: SparkSession, root: str, measurements: Sequence[str] | None = None,
+                 points: DataFrame | None = None) -> DataFrame:
+    """Parsed agent points that carry ``server_id`` (promoted to a column).
+
+    ``points``, when given, is an already parsed result of this function
+    (for example persisted once for several jobs) and is only filtered.
+    """
+    if points is not None:
+        return points if measurements is None else points.filter(F.col("measurement").isin(list(measurements)))
     lines = read_table(spark, root, "agent_lines")
     if measurements is not None:
         lines = lines.filter(measurement_prefilter(F.col("line"), measurements))
@@ -61,9 +68,9 @@ def _first_offset(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 # ---------------------------------------------------------------- gauges
 
-def host_power_and_fans(spark: SparkSession, root: str) -> DataFrame:
+def host_power_and_fans(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Server power and fan speeds from the baseboard sensors, renamed."""
-    s = field_samples(agent_points(spark, root, ["ipmi_sensor"]), ["value"]).withColumn("sensor", _tag("name"))
+    s = field_samples(agent_points(spark, root, ["ipmi_sensor"], points), ["value"]).withColumn("sensor", _tag("name"))
     s = s.filter((F.col("sensor") == POWER_SENSOR) | F.col("sensor").startswith("fan"))
     d = _first_offset(s, ["server_id", "sensor", "ts_ns"], ["value"])
     field = F.when(F.col("sensor") == POWER_SENSOR, F.lit(HOST_FIELDS[("ipmi_sensor", POWER_SENSOR)])) \
@@ -71,27 +78,27 @@ def host_power_and_fans(spark: SparkSession, root: str) -> DataFrame:
     return d.select("server_id", "sensor", field.alias("field"), "ts_ns", "value")
 
 
-def host_cpu_power(spark: SparkSession, root: str) -> DataFrame:
+def host_cpu_power(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """CPU package and DRAM power per socket, renamed; the TDP is dropped."""
-    s = field_samples(agent_points(spark, root, ["powerstat_package"]), [CPU_PACKAGE_FIELD, CPU_DRAM_FIELD])
+    s = field_samples(agent_points(spark, root, ["powerstat_package"], points), [CPU_PACKAGE_FIELD, CPU_DRAM_FIELD])
     s = s.withColumn("cpu", _tag("package"))
     d = _first_offset(s, ["server_id", "cpu", "field", "ts_ns"], ["value"])
     names = {f: HOST_FIELDS[("powerstat_package", f)] for f in (CPU_PACKAGE_FIELD, CPU_DRAM_FIELD)}
     return d.select("server_id", "cpu", map_names(F.col("field"), names).alias("field"), "ts_ns", "value")
 
 
-def host_gpu(spark: SparkSession, root: str) -> DataFrame:
+def host_gpu(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """GPU power, fan and busy fraction per GPU; utilisation scaled to a fraction."""
-    s = field_samples(agent_points(spark, root, ["nvidia_smi"]), GPU_FIELDS).withColumn("gpu", _tag("index"))
+    s = field_samples(agent_points(spark, root, ["nvidia_smi"], points), GPU_FIELDS).withColumn("gpu", _tag("index"))
     d = _first_offset(s, ["server_id", "gpu", "field", "ts_ns"], ["value"])
     names = {f: HOST_FIELDS[("nvidia_smi", f)] for f in GPU_FIELDS}
     value = F.when(F.col("field") == "utilization_gpu", F.col("value") * F.lit(PERCENT)).otherwise(F.col("value"))
     return d.select("server_id", "gpu", map_names(F.col("field"), names).alias("field"), "ts_ns", value.alias("value"))
 
 
-def host_cpu_busy(spark: SparkSession, root: str) -> DataFrame:
+def host_cpu_busy(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Busy fraction per core from active-usage percent; the total row is excluded."""
-    s = field_samples(agent_points(spark, root, ["cpu"]), ["usage_active"]).withColumn("cpu", _tag("cpu"))
+    s = field_samples(agent_points(spark, root, ["cpu"], points), ["usage_active"]).withColumn("cpu", _tag("cpu"))
     s = s.filter(F.col("cpu").rlike("^cpu[0-9]+$"))
     d = _first_offset(s, ["server_id", "cpu", "ts_ns"], ["value"])
     return d.select("server_id", "cpu", "ts_ns", (F.col("value") * F.lit(PERCENT)).alias("cpu_busy_fraction"))
@@ -110,27 +117,27 @@ def counter_deltas(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
                   .withColumn("delta", F.col("value") - F.col("prev_value")))
 
 
-def network_samples(spark: SparkSession, root: str) -> DataFrame:
-    s = field_samples(agent_points(spark, root, ["net"]), NET_FIELDS).withColumn("device", _tag("interface"))
+def network_samples(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
+    s = field_samples(agent_points(spark, root, ["net"], points), NET_FIELDS).withColumn("device", _tag("interface"))
     return s.filter(F.col("device").startswith("eno") & (F.col("device") != "all"))
 
 
-def disk_samples(spark: SparkSession, root: str) -> DataFrame:
-    s = field_samples(agent_points(spark, root, ["diskio"]), DISK_FIELDS).withColumn("device", _tag("name"))
+def disk_samples(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
+    s = field_samples(agent_points(spark, root, ["diskio"], points), DISK_FIELDS).withColumn("device", _tag("name"))
     return s.filter(F.col("device").isin(DISK_NAMES))
 
 
-def host_network(spark: SparkSession, root: str) -> DataFrame:
+def host_network(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Per-interval counter deltas of the physical (eno*) interfaces, renamed."""
-    d = counter_deltas(network_samples(spark, root), ["server_id", "device", "field"])
+    d = counter_deltas(network_samples(spark, root, points=points), ["server_id", "device", "field"])
     names = {f: HOST_FIELDS[("net", f)] for f in NET_FIELDS}
     return d.select("server_id", "device", map_names(F.col("field"), names).alias("field"),
                     "prev_ts_ns", "ts_ns", F.col("delta").alias("value"))
 
 
-def host_disk(spark: SparkSession, root: str) -> DataFrame:
+def host_disk(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Per-interval operation and byte deltas of disks sda and sdb, renamed."""
-    d = counter_deltas(disk_samples(spark, root), ["server_id", "device", "field"])
+    d = counter_deltas(disk_samples(spark, root, points=points), ["server_id", "device", "field"])
     names = {f: HOST_FIELDS[("diskio", f)] for f in DISK_FIELDS}
     return d.select("server_id", "device", map_names(F.col("field"), names).alias("field"),
                     "prev_ts_ns", "ts_ns", F.col("delta").alias("value"))
@@ -157,25 +164,26 @@ def energy_from_totals(totals: DataFrame, out: str, compat: bool = False) -> Dat
     return linked.select("server_id", "ts_ns", "next_ts_ns", _joules("watts", "next_ts_ns", "ts_ns", compat).alias(out))
 
 
-def power_readings(spark: SparkSession, root: str, columns: Sequence[str] = ("value",)) -> DataFrame:
+def power_readings(spark: SparkSession, root: str, columns: Sequence[str] = ("value",),
+                   points: DataFrame | None = None) -> DataFrame:
     """One power-meter reading per server and time (smallest offset wins)."""
-    s = field_samples(agent_points(spark, root, ["ipmi_sensor"]), ["value"]).filter(_tag("name") == POWER_SENSOR)
+    s = field_samples(agent_points(spark, root, ["ipmi_sensor"], points), ["value"]).filter(_tag("name") == POWER_SENSOR)
     return _first_offset(s, ["server_id", "ts_ns"], list(columns))
 
 
-def _server_energy(spark: SparkSession, root: str, compat: bool) -> DataFrame:
-    totals = power_readings(spark, root).withColumnRenamed("value", "watts")
+def _server_energy(spark: SparkSession, root: str, compat: bool, points: DataFrame | None = None) -> DataFrame:
+    totals = power_readings(spark, root, points=points).withColumnRenamed("value", "watts")
     return energy_from_totals(totals, "server_energy_consumption_joules", compat)
 
 
-def server_energy_joules(spark: SparkSession, root: str) -> DataFrame:
+def server_energy_joules(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Server energy per interval in joules from the power meter (earlier reading)."""
-    return _server_energy(spark, root, compat=False)
+    return _server_energy(spark, root, compat=False, points=points)
 
 
-def server_energy_joules_compat(spark: SparkSession, root: str) -> DataFrame:
+def server_energy_joules_compat(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """The same intervals with the earlier processor's factor (1,000 x joules)."""
-    return _server_energy(spark, root, compat=True)
+    return _server_energy(spark, root, compat=True, points=points)
 
 
 def exact_sum(col):
@@ -183,31 +191,31 @@ def exact_sum(col):
     return F.sum(F.col(col).cast("decimal(38,12)")).cast("double")
 
 
-def gpu_totals(spark: SparkSession, root: str) -> DataFrame:
+def gpu_totals(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Summed GPU power per server and time (GPUs reporting at exactly that time)."""
-    s = field_samples(agent_points(spark, root, ["nvidia_smi"]), ["power_draw"]).withColumn("gpu", _tag("index"))
+    s = field_samples(agent_points(spark, root, ["nvidia_smi"], points), ["power_draw"]).withColumn("gpu", _tag("index"))
     s = prepared(s, ["server_id"])
     d = _first_offset(s, ["_series", "_bucket", "server_id", "gpu", "ts_ns"], ["value"])
     return d.groupBy("_series", "_bucket", "server_id", "ts_ns").agg(exact_sum("value").alias("watts"))
 
 
-def _gpu_energy(spark: SparkSession, root: str, compat: bool) -> DataFrame:
-    return energy_from_totals(gpu_totals(spark, root), "gpu_energy_consumption_joules", compat)
+def _gpu_energy(spark: SparkSession, root: str, compat: bool, points: DataFrame | None = None) -> DataFrame:
+    return energy_from_totals(gpu_totals(spark, root, points=points), "gpu_energy_consumption_joules", compat)
 
 
-def gpu_energy_joules(spark: SparkSession, root: str) -> DataFrame:
+def gpu_energy_joules(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Energy of all GPUs of a server per interval, in joules."""
-    return _gpu_energy(spark, root, compat=False)
+    return _gpu_energy(spark, root, compat=False, points=points)
 
 
-def gpu_energy_joules_compat(spark: SparkSession, root: str) -> DataFrame:
+def gpu_energy_joules_compat(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """GPU energy intervals with the earlier processor's factor (1,000 x joules)."""
-    return _gpu_energy(spark, root, compat=True)
+    return _gpu_energy(spark, root, compat=True, points=points)
 
 
-def cpu_totals(spark: SparkSession, root: str) -> DataFrame:
+def cpu_totals(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """Package plus DRAM watts per server and time, over packages with both values."""
-    s = field_samples(agent_points(spark, root, ["powerstat_package"]), [CPU_PACKAGE_FIELD, CPU_DRAM_FIELD])
+    s = field_samples(agent_points(spark, root, ["powerstat_package"], points), [CPU_PACKAGE_FIELD, CPU_DRAM_FIELD])
     s = prepared(s.withColumn("package", _tag("package")), ["server_id"])
     first = F.struct(F.col("offset"), F.col("value"))
     pkg = F.min(F.when(F.col("field") == CPU_PACKAGE_FIELD, first))["value"]
@@ -219,15 +227,15 @@ def cpu_totals(spark: SparkSession, root: str) -> DataFrame:
     return per_package.groupBy("_series", "_bucket", "server_id", "ts_ns").agg(exact_sum("both").alias("watts"))
 
 
-def _cpu_energy(spark: SparkSession, root: str, compat: bool) -> DataFrame:
-    return energy_from_totals(cpu_totals(spark, root), "cpu_energy_consumption_joules", compat)
+def _cpu_energy(spark: SparkSession, root: str, compat: bool, points: DataFrame | None = None) -> DataFrame:
+    return energy_from_totals(cpu_totals(spark, root, points=points), "cpu_energy_consumption_joules", compat)
 
 
-def cpu_energy_joules(spark: SparkSession, root: str) -> DataFrame:
+def cpu_energy_joules(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """CPU package plus DRAM energy per server interval, in joules."""
-    return _cpu_energy(spark, root, compat=False)
+    return _cpu_energy(spark, root, compat=False, points=points)
 
 
-def cpu_energy_joules_compat(spark: SparkSession, root: str) -> DataFrame:
+def cpu_energy_joules_compat(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     """CPU energy intervals with the earlier processor's factor (1,000 x joules)."""
-    return _cpu_energy(spark, root, compat=True)
+    return _cpu_energy(spark, root, compat=True, points=points)

@@ -17,6 +17,7 @@ from voltaic.operators.enrich import join_dimension, stamp_site_tags
 from voltaic.operators.vocabulary import FACILITY, IDENTITY_TAGS, SERVER
 from voltaic.plans import containers, facility, host, remote
 from voltaic.sources.sinks import format_line, plan_batches, write_batches
+from voltaic.session import ensure_checkpoint_dir
 from voltaic.sources.tables import read_table
 
 SAMPLE_COLUMNS = ["measurement", "tags", "field", "value", "ts_ns"]
@@ -37,19 +38,29 @@ def _with_agent_identity(df: DataFrame, agents: DataFrame) -> DataFrame:
     return join_dimension(df, ident, F.col("server_id") == F.col("_sid"), "left").drop("_sid")
 
 
+HOST_MEASUREMENTS = ["ipmi_sensor", "powerstat_package", "nvidia_smi", "cpu", "net", "diskio"]
+
+
 def host_profile(spark: SparkSession, root: str) -> DataFrame:
     """The host deployment: agent gauges and counters, container busy
-    fractions, facility power and grid carbon, as one stream of samples."""
+    fractions, facility power and grid carbon, as one stream of samples.
+
+    Agent lines are parsed once; the parsed points are checkpointed to the
+    shared work folder (which also cuts the lineage) and feed every job.
+    """
+    ensure_checkpoint_dir(spark)
+    pts = host.agent_points(spark, root, HOST_MEASUREMENTS).checkpoint(eager=True)
     agents = read_table(spark, root, "agents")
     ident = list(IDENTITY_TAGS)
     parts = [
-        as_samples(_with_agent_identity(host.host_power_and_fans(spark, root), agents), SERVER, ident + ["sensor"]),
-        as_samples(_with_agent_identity(host.host_cpu_power(spark, root), agents), SERVER, ident + ["cpu"]),
-        as_samples(_with_agent_identity(host.host_gpu(spark, root), agents), SERVER, ident + ["gpu"]),
-        as_samples(_with_agent_identity(host.host_cpu_busy(spark, root), agents), SERVER, ident + ["cpu"],
+        as_samples(_with_agent_identity(host.host_power_and_fans(spark, root, pts), agents), SERVER,
+                   ident + ["sensor"]),
+        as_samples(_with_agent_identity(host.host_cpu_power(spark, root, pts), agents), SERVER, ident + ["cpu"]),
+        as_samples(_with_agent_identity(host.host_gpu(spark, root, pts), agents), SERVER, ident + ["gpu"]),
+        as_samples(_with_agent_identity(host.host_cpu_busy(spark, root, pts), agents), SERVER, ident + ["cpu"],
                    "cpu_busy_fraction", "cpu_busy_fraction"),
-        as_samples(_with_agent_identity(host.host_network(spark, root), agents), SERVER, ident + ["device"]),
-        as_samples(_with_agent_identity(host.host_disk(spark, root), agents), SERVER, ident + ["device"]),
+        as_samples(_with_agent_identity(host.host_network(spark, root, pts), agents), SERVER, ident + ["device"]),
+        as_samples(_with_agent_identity(host.host_disk(spark, root, pts), agents), SERVER, ident + ["device"]),
         as_samples(_with_agent_identity(containers.container_cpu_busy(spark, root), agents), SERVER,
                    ident + ["id", "cpu"], "cpu_busy_fraction", "cpu_busy_fraction"),
         as_samples(facility.facility_power(spark, root), FACILITY, ["country_code", "facility_id"]),
