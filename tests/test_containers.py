@@ -9,7 +9,7 @@ from tests.conftest import duck
 from tests.reference_sql import reference_sql
 from voltaic.plans import containers
 
-WITH_SQL = ["container_cpu_busy", "lookup_pod_labels"]
+WITH_SQL = ["container_cpu_busy", "lookup_pod_labels", "load_pod_labels"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
