@@ -26,6 +26,7 @@ def test_rates_equal_host_deltas_over_time(spark, sf001):
 
 
 def test_history_crosses_days(spark):
+    # A made-up counter whose points straddle two midnights.
     rows = [("a", t, float(t // 10**9)) for t in [DAY - 30 * 10**9, DAY + 30 * 10**9, 3 * DAY]]
     df = spark.createDataFrame(rows, "k string, ts_ns long, value double")
     out = apply_per_series(df, ["k"], counter_diff, "k string, prev_ts_ns long, ts_ns long, value double",

@@ -89,6 +89,7 @@ def test_export_round_trips_agent_lines(spark, sf001):
 
 
 def test_batches_are_bounded_numbered_and_complete(spark):
+    # Points made up for the test; one facility is far larger than the others.
     rows = [(f"f{i % 3 if i < 2500 else 0}", f"m,a=b v={i} {i}") for i in range(5200)]
     df = spark.createDataFrame(rows, "facility_id string, line string")
     planned = plan_batches(df, "facility_id", batch_size=1000, points_per_task=1500)

@@ -39,6 +39,8 @@ def test_golden_case(spark):
 
 
 def test_long_runs_across_days_match_brute_force(spark):
+    # Random series made up for the test: long constant runs, gaps around the
+    # 600 s interval and across midnight, and a NULL series key.
     rng = random.Random(7)
     pts = []
     for series in ["s1", "s2", None]:
