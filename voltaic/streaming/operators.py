@@ -1,0 +1,67 @@
+"""Streaming forms of the stateful operators, named after their batch forms.
+
+All of them run ``ordered_series`` (exact per-series ordering with late
+points counted) or, for upserts and lookups, plain streaming plans.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from voltaic.operators.enrich import join_dimension
+from voltaic.streaming.series_state import ordered_series
+from voltaic.streaming.upsert import merge_latest
+
+
+def stream_counter_diff(df: DataFrame, keys: Sequence[str], arrival: Sequence[str], ratio: bool = False,
+                        invert: bool = False, guarded: bool = False) -> DataFrame:
+    """Counter deltas per series as points arrive: plain, guarded by the
+    interval rule, or (``ratio`` and ``invert``) busy fractions."""
+    if ratio and invert:
+        rule = "busy"
+    elif ratio:
+        raise ValueError("a rate without inversion is the suppressed_rate rule; use stream_suppress_repeats")
+    else:
+        rule = "guarded_delta" if guarded else "delta"
+    return ordered_series(df, keys, rule, arrival)
+
+
+def stream_energy(df: DataFrame, keys: Sequence[str], arrival: Sequence[str], unit: str = "joules") -> DataFrame:
+    """Energy per interval as points arrive: ``joules`` (earlier reading) or ``kwh`` (later reading, guarded)."""
+    if unit not in ("joules", "kwh"):
+        raise ValueError(unit)
+    return ordered_series(df, keys, unit, arrival)
+
+
+def stream_combined_energy(df: DataFrame, keys: Sequence[str], arrival: Sequence[str], combine: str) -> DataFrame:
+    """Joules of combined readings of one time: ``sum`` over devices (column
+    ``part``) or ``packages`` (package plus DRAM, columns ``part`` and ``field``)."""
+    return ordered_series(df, keys, "joules", arrival, combine=combine)
+
+
+def stream_suppress_repeats(df: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """Unchanged repeats suppressed (600 s), then rates between emitted points."""
+    return ordered_series(df, keys, "suppressed_rate", arrival)
+
+
+def stream_latest_per_key(target: str, keys: Sequence[str], rank: Sequence[str],
+                          columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping ``target`` at the latest row per key."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch, batch_id, target, keys, rank, columns)
+    return upsert
+
+
+def stream_enrich(stream: DataFrame, dimension: DataFrame, on: str | Sequence[str] | Column,
+                  how: str = "left") -> DataFrame:
+    """Stream-static lookup of a dimension (size-checked broadcast)."""
+    return join_dimension(stream, dimension, on, how)
+
+
+def round_event_time(df: DataFrame, precision_ns: int = 1_000_000_000, ts: str = "ts_ns") -> DataFrame:
+    """Round collection times (halves up); the same in batch and streams."""
+    shifted = F.col(ts) + F.lit(precision_ns // 2)
+    return df.withColumn(ts, shifted - F.pmod(shifted, F.lit(precision_ns)))
