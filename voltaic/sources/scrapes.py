@@ -62,34 +62,59 @@ def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
     """
     lines = sample_lines(scrapes)
     text = F.col("text")
-    ok = text.rlike(SAMPLE)
-    good = lines.filter(ok)
-    name = F.regexp_extract(text, SAMPLE, 1)
+    good = lines
     if names is not None:
-        good = good.filter(name.isin(names))
-    label_part = F.regexp_extract(text, SAMPLE, 2)
-    keys = F.regexp_extract_all(label_part, F.lit(LABEL_PAIR), 1)
-    vals = F.transform(F.regexp_extract_all(label_part, F.lit(LABEL_PAIR), 2), unescape_label)
+        # Cheap prefix test first, so only lines of wanted names meet the grammar.
+        prefix = None
+        for n in names:
+            c = text.startswith(n + "{") | text.startswith(n + " ") | text.startswith(n + "\t")
+            prefix = c if prefix is None else prefix | c
+        good = good.filter(prefix)
+    # One validation pass; afterwards the line is cut with cheap operations:
+    # the name is the leading word, labels sit between the first '{' and the
+    # last '}', and value and optional timestamp are the words after them.
+    good = good.select("*", text.rlike(SAMPLE).alias("_ok"))
+    name = F.regexp_extract(text, "^" + NAME, 0)
+    has_labels = F.substring(text, F.length(name) + 1, 1) == "{"
+    label_part = F.when(has_labels, F.regexp_extract(text, r"^[^{]*\{(.*)\}", 1)).otherwise(F.lit(""))
+    tail = F.when(has_labels, F.substring_index(text, "}", -1)) \
+        .otherwise(F.substring(text, F.length(name) + 1, F.length(text)))
+    words = F.split(F.trim(tail), r"[ \t]+")
+    staged = good.select(
+        "scrape_id", "sample_no", "agent", "scraped_at", "_types", "text", "_ok",
+        name.alias("measurement"),
+        F.regexp_extract_all(label_part, F.lit(LABEL_PAIR), 1).alias("_keys"),
+        F.regexp_extract_all(label_part, F.lit(LABEL_PAIR), 2).alias("_vals"),
+        F.get(words, 0).alias("_value"),
+        F.get(words, 1).alias("_ts"),
+    )
+    keys = F.col("_keys")
+    vals = F.when(F.col("_vals").isNotNull() & F.exists("_vals", lambda v: v.contains("\\")),
+                  F.transform("_vals", unescape_label)).otherwise(F.col("_vals"))
     distinct_keys = F.size(F.array_distinct(keys)) == F.size(keys)
-    ts_text = F.regexp_extract(text, SAMPLE, 4)
-    type_of = F.get(F.filter(F.col("_types"), lambda x: x["n"] == name), 0)["t"]
+    type_of = F.get(F.filter(F.col("_types"), lambda x: x["n"] == F.col("measurement")), 0)["t"]
     field = F.when(type_of == "counter", F.lit("counter")).when(type_of == "gauge", F.lit("gauge")) \
         .otherwise(F.lit("value"))
-    rows = good.filter(distinct_keys).select(
-        "scrape_id", "sample_no", "agent",
-        name.alias("measurement"),
+    ts_ms = F.col("_ts")
+    point = F.struct(
+        F.col("scrape_id").alias("scrape_id"), F.col("sample_no").alias("sample_no"), F.col("agent").alias("agent"),
+        F.col("measurement").alias("measurement"),
         F.map_from_arrays(keys, vals).alias("tags"),
         field.alias("field"),
-        _number(F.regexp_extract(text, SAMPLE, 3)).alias("value"),
-        F.when(ts_text != "", ts_text.try_cast("bigint") * F.lit(NS_PER_MS))
+        _number(F.col("_value")).alias("value"),
+        F.when(ts_ms.isNotNull(), ts_ms.try_cast("bigint") * F.lit(NS_PER_MS))
          .otherwise(ts_to_ns("scraped_at")).alias("ts_ns"),
     )
+    # A generator instead of a filter keeps the optimizer from evaluating the
+    # extraction twice; maps are only built for valid, duplicate-free lines.
+    rows = staged.select(F.inline(F.when(F.col("_ok") & distinct_keys, F.array(point))))
     if agents is not None:
         dim = agents.select(F.col("agent").alias("_agent"), F.col("server_id"))
         rows = join_dimension(rows, dim, F.col("agent") == F.col("_agent"), "left").drop("_agent")
     else:
         rows = rows.withColumn("server_id", F.lit(None).cast("string"))
     rows = rows.select("scrape_id", "sample_no", "agent", "server_id", "measurement", "tags", "field", "value", "ts_ns")
-    reason = F.when(~text.rlike(SAMPLE), F.lit("not a sample line")).otherwise(F.lit("repeated label"))
-    rejects = lines.filter(~ok | ~distinct_keys).select("scrape_id", "sample_no", reason.alias("reason"), "text")
+    reason = F.when(~F.col("_ok"), F.lit("not a sample line")).otherwise(F.lit("repeated label"))
+    rejects = staged.filter(~F.col("_ok") | ~distinct_keys).select("scrape_id", "sample_no", reason.alias("reason"),
+                                                                   "text")
     return Parsed(rows, rejects)
