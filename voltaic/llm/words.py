@@ -48,7 +48,7 @@ def ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with a bounded number of text bytes."""
     for batch in batches:
         if not batch.num_rows:
@@ -56,7 +56,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         _, ends = _buffers(batch.column(column))
         begin = 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + PIECE_BYTES, "right")) - 1)
+            end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + most, "right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
 
