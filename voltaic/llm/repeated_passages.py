@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.tables import matching, stored
 from voltaic.llm.words import hashes, pieces, ranges, split, windows
-from voltaic.session import ensure_checkpoint_dir
 
 def leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Index of the leftmost smallest of each ``width`` consecutive values."""
@@ -118,20 +118,21 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     words) and ``kept_text``, words joined by one space. A null text has no
     words. Rows that repeat an id and text are repeats of each other.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = docs.select("row", "text").mapInArrow(phrases(length), "anchor long, phrase long, row long, start int, windows int")
     index = found.groupBy("anchor").agg(F.count("*").alias("copies"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("copies > 1")
-    factors = (found.drop("phrase").join(index, "anchor")
-               .select("row", F.struct("start", "windows").alias("span"), (F.col("low") == F.col("high")).alias("copied")).checkpoint())
+    factors = stored(found.drop("phrase").join(index, "anchor").select("row", "start", "windows", (F.col("low") == F.col("high")).alias("copied")), "factors")
 
-    ends = factors.filter("not copied").groupBy("row").agg(F.collect_set("span").alias("spans"))
-    singles = (docs.select("row", "text", "doc_id").join(ends, "row")
-               .mapInArrow(single_windows(length), "window long, row long, start int").checkpoint())
+    span = F.struct("start", "windows")
+    ends = factors.filter("not copied").groupBy("row").agg(F.collect_set(span).alias("spans"))
+    singles = stored(matching(docs.select("row", "text"), ends.select("row")).join(ends, "row")
+                     .mapInArrow(single_windows(length), "window long, row long, start int"), "windows")
     repeated = singles.groupBy("window").agg(F.count("*").alias("copies")).filter("copies > 1")
-    checked = singles.join(repeated, "window", "left_semi").select("row", F.struct("start", F.lit(1).alias("windows")).alias("span"))
-    spans = factors.filter("copied").select("row", "span").union(checked).groupBy("row").agg(F.collect_set("span").alias("spans"))
-    return (docs.join(spans, "row", "left").select("doc_id", "text", "spans")
+    checked = singles.join(repeated, "window", "left_semi").select("row", "start", F.lit(1).alias("windows"))
+    spans = stored(factors.filter("copied").select("row", "start", "windows").union(checked).groupBy("row").agg(F.collect_set(span).alias("spans")), "spans")
+    touched = matching(docs, spans.select("row")).join(spans, "row").select("doc_id", "text", "spans")
+    whole = matching(docs, spans.select("row"), "left_anti").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return (touched.union(whole)
             .mapInArrow(cut(length), "doc_id long, n_words long, n_removed long, spans array<struct<start: int, words: int>>, kept_text string"))
 
 
