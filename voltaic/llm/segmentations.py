@@ -33,6 +33,7 @@ NEGLIGIBLE = -45.0
 
 class Vocabulary(NamedTuple):
     prefixes: np.ndarray  # sorted hashes of all beginnings of pieces
+    slots: np.ndarray  # index of the first such hash for each 20 leading bits
     ids: np.ndarray  # piece id for each, or -1
     weights: np.ndarray  # log-weight by id
     pieces: list[str]
@@ -63,7 +64,9 @@ def load_vocabulary(path: str, temperature: float = 1.0) -> Vocabulary:
     ends = np.cumsum([len(k) for k in known])
     hashed = ranges(mix(points), ends - [len(k) for k in known], ends)
     order = np.argsort(hashed)
-    return Vocabulary(hashed[order], np.array(list(known.values()), np.int32)[order], scores / temperature, names, np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]))
+    hashed = hashed[order]
+    slots = np.searchsorted(hashed >> np.uint64(44), np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
+    return Vocabulary(np.append(hashed, np.uint64((1 << 64) - 1)), slots, np.append(np.array(list(known.values()), np.int32)[order], -1), scores / temperature, names, np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]))
 
 
 def solve(points: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Lattice:
@@ -74,7 +77,9 @@ def solve(points: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Latti
     while len(at):
         length += 1
         keys = ranges(scattered, at, at + length)
-        slot = np.minimum(np.searchsorted(vocabulary.prefixes, keys), len(vocabulary.prefixes) - 1)
+        slot = vocabulary.slots[keys >> np.uint64(44)]
+        while len(late := np.flatnonzero(vocabulary.prefixes[slot] < keys)):
+            slot[late] += 1
         known = vocabulary.prefixes[slot] == keys
         at, ids = at[known], vocabulary.ids[slot[known]]
         found.append((at[ids >= 0], np.full((ids >= 0).sum(), length, np.int32), ids[ids >= 0]))
@@ -136,30 +141,44 @@ def search(lattice: Lattice, starts: np.ndarray, ends: np.ndarray, ways: list[tu
     """
     random, out = np.random.default_rng(seed), []
     none = np.zeros(0, np.int64)
-    heap = [(-random.gumbel(), 0, 0.0, none, begin - 1)]  # bound, tie-breaker, log-probability, edges so far, word of the last one
+    # a subtree: bound, tie-breaker, log-probability and edges up to a position, its word, and the edges already taken from there
+    heap = [(-random.gumbel(), 0, 0.0, none, begin - 1, None, ())]
+
+    def put_back(location: float, bound: float, *rest) -> None:
+        if location > -np.inf:  # Gumbel noise, at most -bound
+            heapq.heappush(heap, (np.log(np.exp(min(location + bound, 700.0)) + random.exponential()) - location, random.integers(1 << 62), *rest))
+
     for edges, first in ways:
         if not heap:
             break
-        bound, _, log_p, path, word = heapq.heappop(heap)
+        bound, _, log_p, path, word, position, taken = heapq.heappop(heap)
         own = none
-        if len(path) and (position := lattice.at[path[-1]] + lattice.length[path[-1]]) < ends[word]:
-            own, _ = follow(lattice, np.array([position]), ends[word : word + 1], random.integers(1 << 63, size=1).astype(np.uint64))
+        if position is not None:
+            here = [e for e in range(lattice.first[position], lattice.first[position + 1]) if e not in taken]
+            mass = np.cumsum(np.exp(lattice.log_p[here]))
+            pick = min(int(np.searchsorted(mass, random.random() * mass[-1], "right")), len(here) - 1)
+            others = mass[-1] - np.exp(lattice.log_p[here[pick]])
+            if len(here) > 1 and others > 0:
+                put_back(log_p + np.log(others), bound, log_p, path, word, position, (*taken, here[pick]))
+            path, log_p = np.append(path, here[pick]), log_p + lattice.log_p[here[pick]]
+            ahead = position + lattice.length[here[pick]]
+            if ahead < ends[word]:
+                own, _ = follow(lattice, np.array([ahead]), ends[word : word + 1], random.integers(1 << 63, size=1).astype(np.uint64))
         new = np.concatenate((own, edges[first[word + 1] : first[stop]]))
         out.append(np.concatenate((path, new)))
 
-        before = log_p + np.concatenate(([0.0], np.cumsum(lattice.log_p[new])))[:-1]
-        open_steps = int(np.searchsorted(-before, -NEGLIGIBLE))
-        position = lattice.at[new[:open_steps]]
-        n = lattice.first[position + 1] - lattice.first[position]
-        step = np.repeat(np.arange(open_steps), n)
-        edge = np.repeat(lattice.first[position] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        step, edge = step[edge != new[step]], edge[edge != new[step]]
-        location = before[step] + lattice.log_p[edge]
-        score = location - np.log(np.exp(np.minimum(location + bound, 700)) + random.exponential(size=len(edge)))  # Gumbel noise, at most -bound
-        for k in np.argsort(-score)[: len(ways) + 1]:
-            passed = step[k]
-            at_word = word if passed < len(own) else int(np.searchsorted(first, first[word + 1] + passed - len(own), "right")) - 1
-            heapq.heappush(heap, (-score[k], len(out) * 1000 + int(k), location[k], np.concatenate((path, new[:passed], edge[k : k + 1])), at_word))
+        steps = lattice.log_p[new]
+        before = log_p + np.cumsum(steps) - steps
+        with np.errstate(divide="ignore"):
+            location = before + np.log(-np.expm1(np.minimum(steps, 0)))  # of all siblings that a step passes
+        passed = np.flatnonzero(location > NEGLIGIBLE)
+        location = location[passed]
+        score = location - np.log(np.exp(np.minimum(location + bound, 700)) + random.exponential(size=len(passed)))
+        best = np.argpartition(-score, len(ways))[: len(ways) + 1] if len(score) > len(ways) + 1 else range(len(score))
+        for k in best:
+            step = int(passed[k])
+            at_word = word if step < len(own) else int(np.searchsorted(first, first[word + 1] + step - len(own), "right")) - 1
+            heapq.heappush(heap, (-score[k], random.integers(1 << 62), before[step], np.concatenate((path, new[:step])), at_word, int(lattice.at[new[step]]), (int(new[step]),)))
     return out, -heap[0][0] if heap else -np.inf
 
 
