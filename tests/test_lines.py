@@ -30,7 +30,9 @@ ODD_LINES = [
     (10, "# a comment"),
     (11, r"m,a=b f=1"),
     (12, r"m f=1,f=2 3"),
-    (13, r"m,a=b f=.5,g=-1.25E-2,u=7u 4"),
+    (13, r"m,a=b f=.5,g=-1.25E-2,u=7 4"),
+    (14, r"m,a=b f=7u 4"),
+    (15, r"m,a=b f=TRUE 4"),
 ]
 
 
@@ -54,10 +56,10 @@ def test_parse_valid_lines(spark):
 
 def test_rejects_carry_reason_and_text(spark):
     rejects = {r.offset: r.reason for r in parse_lines(_frame(spark)).rejects.collect()}
-    assert set(rejects) == {4, 5, 6, 7, 8, 11, 12}
+    assert set(rejects) == {4, 5, 6, 7, 8, 11, 12, 14, 15}
     assert rejects[5] == "doubled separator"
     assert rejects[6] == "repeated key" and rejects[12] == "repeated key"
-    assert rejects[7] == "unquoted non-numeric value"
+    assert rejects[7] == rejects[14] == rejects[15] == "unquoted non-numeric value"
     assert rejects[8] == "non-integer time"
     assert rejects[11] == "missing part"
 

@@ -2,8 +2,8 @@
 
 A line is ``measurement[,tag=value...] field=value[,field=value...] time``.
 A backslash escapes space, comma and equals sign in names and tag values;
-field values are integers with a trailing ``i``, unsigned integers with a
-trailing ``u``, decimal numbers, double-quoted strings or booleans.
+field values are integers with a trailing ``i``, decimal numbers,
+double-quoted strings or booleans (``t``, ``true``, ``f``, ``false``).
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ MEASUREMENT = r"(?:[^\\ ,]|\\.)[^\\ ,]*(?:\\.[^\\ ,]*)*"
 TOKEN = r"(?:[^\\ ,=]|\\.)[^\\ ,=]*(?:\\.[^\\ ,=]*)*"
 QUOTED = r'"[^"\\]*(?:\\.[^"\\]*)*"'
 INTEGER = r"[-+]?[0-9]+i"
-UNSIGNED = r"[0-9]+u"
 DECIMAL = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-BOOLEAN = r"(?:true|True|TRUE|t|T|false|False|FALSE|f|F)"
-FIELD_VALUE = f"(?:{QUOTED}|{INTEGER}|{UNSIGNED}|{DECIMAL}|{BOOLEAN})"
+BOOLEAN = r"(?:true|t|false|f)"
+FIELD_VALUE = f"(?:{QUOTED}|{INTEGER}|{DECIMAL}|{BOOLEAN})"
 TIME = r"-?[0-9]+"
 
 TAG_SET = f"((?:,{TOKEN}={TOKEN})*)"

@@ -19,28 +19,29 @@ def last_per_key(items):
     """
     indexed = F.transform(items, lambda x, i: F.struct(x["key_"].alias("key_"), x["lastclock"].alias("lastclock"),
                                                         x["lastvalue"].alias("lastvalue"), i.alias("pos")))
-    return F.filter(indexed, lambda x: ~F.exists(indexed, lambda y: (y["key_"] == x["key_"]) & (y["pos"] > x["pos"])))
+    return F.filter(indexed, lambda x: ~F.exists(indexed, lambda y: y["key_"].eqNullSafe(x["key_"]) & (y["pos"] > x["pos"])))
 
 
 def parse_polls(polls: DataFrame) -> Parsed:
     """``poll_id, site_id, polled_at, key, clock, value`` per usable item.
 
-    Items with a non-numeric value or non-integer clock, and responses that
+    Items without a key, with a non-numeric value or non-integer clock, and responses that
     are not JSON or lack ``result``, go to the rejects.
     """
     j = F.from_json("response", POLL_SCHEMA)
     decoded = polls.withColumn("_result", j["result"])
     items = decoded.select("poll_id", "site_id", "polled_at", F.explode(last_per_key(F.col("_result"))).alias("it"))
+    key_ok = F.col("it.key_").isNotNull()
     value_ok = F.coalesce(F.col("it.lastvalue").rlike(DECIMAL), F.lit(False))
     clock_ok = F.coalesce(F.col("it.lastclock").rlike(INTEGER), F.lit(False))
-    rows = items.filter(value_ok & clock_ok).select(
+    rows = items.filter(key_ok & value_ok & clock_ok).select(
         "poll_id", "site_id", "polled_at", F.col("it.key_").alias("key"),
         F.col("it.lastclock").try_cast("bigint").alias("clock"),
         F.col("it.lastvalue").try_cast("double").alias("value"),
     ).filter(F.col("clock").isNotNull())
-    bad_items = items.filter(~(value_ok & clock_ok)).select(
+    bad_items = items.filter(~(key_ok & value_ok & clock_ok)).select(
         "poll_id", F.col("it.key_").alias("key"),
-        F.when(~value_ok, F.lit("value is not a decimal number")).otherwise(F.lit("clock is not an integer")).alias("reason"),
+        F.when(~key_ok, F.lit("item without key")).when(~value_ok, F.lit("value is not a decimal number")).otherwise(F.lit("clock is not an integer")).alias("reason"),
         F.col("it.lastvalue").alias("raw"))
     bad_polls = decoded.filter(F.col("_result").isNull()).select(
         "poll_id", F.lit(None).cast("string").alias("key"), F.lit("response without a result array").alias("reason"),

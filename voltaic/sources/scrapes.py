@@ -96,25 +96,27 @@ def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
     field = F.when(type_of == "counter", F.lit("counter")).when(type_of == "gauge", F.lit("gauge")) \
         .otherwise(F.lit("value"))
     ts_ms = F.col("_ts")
+    stamped = F.try_multiply(ts_ms.try_cast("bigint"), F.lit(NS_PER_MS))
+    time_ok = ts_ms.isNull() | stamped.isNotNull()
     point = F.struct(
         F.col("scrape_id").alias("scrape_id"), F.col("sample_no").alias("sample_no"), F.col("agent").alias("agent"),
         F.col("measurement").alias("measurement"),
         F.map_from_arrays(keys, vals).alias("tags"),
         field.alias("field"),
         _number(F.col("_value")).alias("value"),
-        F.when(ts_ms.isNotNull(), ts_ms.try_cast("bigint") * F.lit(NS_PER_MS))
+        F.when(ts_ms.isNotNull(), stamped)
          .otherwise(ts_to_ns("scraped_at")).alias("ts_ns"),
     )
     # A generator instead of a filter keeps the optimizer from evaluating the
     # extraction twice; maps are only built for valid, duplicate-free lines.
-    rows = staged.select(F.inline(F.when(F.col("_ok") & distinct_keys, F.array(point))))
+    rows = staged.select(F.inline(F.when(F.col("_ok") & distinct_keys & time_ok, F.array(point))))
     if agents is not None:
         dim = agents.select(F.col("agent").alias("_agent"), F.col("server_id"))
         rows = join_dimension(rows, dim, F.col("agent") == F.col("_agent"), "left").drop("_agent")
     else:
         rows = rows.withColumn("server_id", F.lit(None).cast("string"))
     rows = rows.select("scrape_id", "sample_no", "agent", "server_id", "measurement", "tags", "field", "value", "ts_ns")
-    reason = F.when(~F.col("_ok"), F.lit("not a sample line")).otherwise(F.lit("repeated label"))
-    rejects = staged.filter(~F.col("_ok") | ~distinct_keys).select("scrape_id", "sample_no", reason.alias("reason"),
+    reason = F.when(~F.col("_ok"), F.lit("not a sample line")).when(~distinct_keys, F.lit("repeated label")).otherwise(F.lit("time out of range"))
+    rejects = staged.filter(~F.col("_ok") | ~distinct_keys | ~time_ok).select("scrape_id", "sample_no", reason.alias("reason"),
                                                                    "text")
     return Parsed(rows, rejects)

@@ -19,6 +19,9 @@ from voltaic.sources.parsed import Parsed
 
 EXPORT_SCHEMA = "struct<metric:map<string,string>,values:array<double>,timestamps:array<bigint>>"
 
+#: Largest epoch milliseconds whose nanoseconds fit 64 bits.
+MOST_MS = 9_223_000_000_000
+
 SAMPLE_COLUMNS = ["line_id", "pos", "site_id", "polled_at", "measurement", "tags", "value", "raw_ms", "ts_ns"]
 
 
@@ -37,7 +40,9 @@ def _decoded(lines: DataFrame, measurements: Iterable[str] | None) -> DataFrame:
 def _valid(j) -> "F.Column":
     return (j["metric"].isNotNull() & j["values"].isNotNull() & j["timestamps"].isNotNull()
             & (F.size(j["values"]) == F.size(j["timestamps"]))
-            & j["metric"]["__name__"].isNotNull())
+            & j["metric"]["__name__"].isNotNull()
+            & F.forall(j["values"], lambda v: v.isNotNull())
+            & F.forall(j["timestamps"], lambda t: t.isNotNull() & t.between(-MOST_MS, MOST_MS)))
 
 
 def parse_export_lines(lines: DataFrame, sites: DataFrame,
@@ -76,7 +81,8 @@ def parse_export_lines(lines: DataFrame, sites: DataFrame,
               .when(j2["values"].isNull(), F.lit("missing or non-numeric values"))
               .when(j2["timestamps"].isNull(), F.lit("missing or non-integer timestamps"))
               .when(F.size(j2["values"]) != F.size(j2["timestamps"]), F.lit("values and timestamps differ in length"))
-              .otherwise(F.lit("missing __name__")))
+              .when(j2["metric"]["__name__"].isNull(), F.lit("missing __name__"))
+              .otherwise(F.lit("null value or time out of range")))
     rejects = d.filter(~_valid(j2) | _valid(j2).isNull()).select("line_id", reason.alias("reason"), "line")
     return Parsed(samples, rejects)
 

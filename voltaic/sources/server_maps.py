@@ -19,7 +19,8 @@ PAIR = rf"{_STR}\s*:\s*{_STR}"
 
 
 def _json_unescape(col):
-    return F.regexp_replace(col, r"\\(.)", "$1")
+    """The text of a JSON string's inside, with all its escapes resolved."""
+    return F.when(~col.contains("\\"), col).otherwise(F.from_json(F.concat(F.lit('["'), col, F.lit('"]')), "array<string>")[0])
 
 
 def current_maps(server_maps: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def parse_server_maps(server_maps: DataFrame) -> Parsed:
     cur = current_maps(server_maps)
     # A valid map is a JSON object whose every member is a string pair.
     keys = F.json_object_keys("body")
-    ok = F.coalesce(keys.isNotNull() & (F.size(keys) == F.size(F.regexp_extract_all("body", F.lit(PAIR), 1))),
-                    F.lit(False))
+    flat = F.regexp_replace("body", PAIR, "").rlike(r"^\s*\{[\s,]*\}\s*$")
+    ok = F.coalesce(keys.isNotNull() & flat, F.lit(False))
     good = cur.filter(ok).select(
         "site_id", "map_id", "published_at",
         F.posexplode(F.arrays_zip(F.regexp_extract_all("body", F.lit(PAIR), 1).alias("k"),

@@ -113,8 +113,9 @@ def deliver(planned: DataFrame, bucket_col: str, send: Callable[[str, int, list[
 def write_batches(planned: DataFrame, path: str, bucket_col: str) -> None:
     """File-based store: each batch lands in ``bucket=<b>/batch_no=<n>``.
 
-    Overwriting by partition makes a rerun replace, not duplicate, batches.
+    Only the batches of this call are replaced: a rerun does not duplicate
+    them, and earlier deliveries of other buckets and batches stay.
     """
     (planned.select(F.col(bucket_col).alias("bucket"), "batch_no", "line")
             .repartition("bucket", "batch_no")
-            .write.mode("overwrite").partitionBy("bucket", "batch_no").text(path))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_no").text(path))

@@ -151,10 +151,12 @@ SEEN_STATE = T.StructType([T.StructField("last_received_us", T.LongType())])
 REPLAY_WINDOW_US = 24 * 3_600 * 1_000_000
 
 
-def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "1 hour") -> DataFrame:
+def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "3650 days") -> DataFrame:
     """First copies of agent lines: a copy landing at most 24 hours after an
     earlier copy of the same agent and text is a replay. State per (agent,
-    text) expires one day after its last copy."""
+    text) expires ``watermark_delay`` and one day after its last copy. Spark
+    drops lines that land further behind the newest than that delay, so
+    shorten it only where the landing times are known to be in order."""
     ship_code()
     lines = agent_lines.filter((F.col("line") != "") & ~F.col("line").startswith("#"))
     lines = lines.withColumn("landed_us", F.unix_micros("received_at")).withWatermark("received_at", watermark_delay)
@@ -181,13 +183,14 @@ def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "1 hour") -
                                                                   "EventTimeTimeout")
 
 
-def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay: str = "24 hours"):
+def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay: str = "3650 days"):
     """Keyed histories and rejects of arriving export samples.
 
     Identical samples (measurement, labels, time, value) are written once;
     the de-duplication state of a sample is kept until the event-time
-    watermark is ``dedupe_delay`` past it, which covers the re-sent
-    lookback of overlapping exports.
+    watermark is ``dedupe_delay`` past it. Spark drops samples that are
+    further behind the newest one of any series than that, so a shorter delay
+    saves state only where the stores are known to send no older samples.
     """
     s = parse_export_lines(export_lines, sites).rows
     known = F.col("measurement").isin(list(STREAM_KEYS))
