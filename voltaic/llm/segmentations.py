@@ -91,7 +91,7 @@ def solve(points: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> Latti
     at, length, piece = (np.concatenate(x) for x in zip(*reversed(found), strict=True))  # long pieces, which are likely, first
     order = np.argsort(at, kind="stable")
     at, length, piece = at[order], length[order], piece[order]
-    weight = np.where(piece >= 0, vocabulary.weights[piece], 2 * vocabulary.weights.min())
+    weight = np.where(piece >= 0, vocabulary.weights[np.maximum(piece, 0)], 2 * vocabulary.weights.min())
     first = np.searchsorted(at, np.arange(len(points) + 1))
 
     rest = np.zeros(len(points) + 1)  # log-weight of all ways from a position to the end of its word

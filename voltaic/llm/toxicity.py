@@ -29,7 +29,7 @@ THREATS = ("kill", "murder", "strangle", "stab", "ermord", "erschieß", "assassi
 INSULTS = ("idiot", "moron", "scum", "imbecile", "dumbass")
 
 #: What a clause can match, and what a match adds to a document's log-odds before labels are seen.
-OUTCOMES = {"insult": 3.0, "threat": 4.0, "directed": 1.0, "negated": -1.0, "reported": -1.5}
+OUTCOMES = {"insult": 6.0, "threat": 7.0, "directed": 1.5, "negated": -2.0, "reported": -3.0}
 BIAS = -3.0
 
 #: Each transducer: (state, word kind) -> (next state, outcome). Other pairs keep the state and return nothing.
@@ -41,7 +41,7 @@ REPORTED = {(0, "report"): (1, None), (1, "insult"): (2, "reported"), (1, "threa
 KINDS = ("insult", "threat", "target", "negation", "report")
 
 #: Toxic and other labelled documents that a model is fitted on at most.
-TOXIC_ROWS, OTHER_ROWS = 1000, 4000
+TOXIC_ROWS, OTHER_ROWS = 800, 2400
 #: Lengths of the stems that are learnt.
 STEMS = range(4, 8)
 CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -103,16 +103,16 @@ def learn_stems(texts: list[str], toxic: np.ndarray) -> tuple[str, ...]:
     don't count. A stem must be commoner in toxic texts than chance would
     make any of the stems seen.
     """
-    places: set[tuple[str, str]] = set()
+    places: set[int] = set()  # hashes of word pairs
     seen, rows = (Counter(), Counter()), [0, 0]
     for text, label in zip(texts, toxic, strict=True):
         words = WORD.findall(text.lower())
-        own = set(zip(words[1:] + words[:1], words, strict=True))
-        new = own - places
-        places |= new
-        if 2 * len(new) <= len(own):
+        own = {hash(pair) for pair in zip(words[1:] + words[:1], words, strict=True)}
+        known = len(own & places)
+        places |= own
+        if 2 * known >= len(own):
             continue
-        seen[int(label)].update({w[:n] for _, w in new for n in STEMS if len(w) >= n})
+        seen[int(label)].update({w[:n] for w in set(words) for n in STEMS if len(w) >= n})
         rows[int(label)] += 1
     part = rows[1] / max(1, sum(rows))
     stems: list[str] = []
@@ -120,7 +120,8 @@ def learn_stems(texts: list[str], toxic: np.ndarray) -> tuple[str, ...]:
         m = seen[0][stem]
         gain = n * np.log(n / (n + m) / part) + (m and m * np.log(m / (n + m) / (1 - part)))
         if m * part < 0.02 * n and gain > np.log(10 * len(seen[1])) and not stem.startswith(tuple(stems)):
-            stems.append(stem)
+            longer = [x for x, k in seen[1].items() if x.startswith(stem) and k >= 0.95 * n]
+            stems.append(max(longer, key=lambda x: (len(x), x)))
     return tuple(stems)
 
 
