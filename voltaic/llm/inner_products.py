@@ -24,7 +24,8 @@ ROTATION_ROWS = 10_000
 def rotation(vectors: DataFrame) -> dict[int, np.ndarray]:
     """For each number of dimensions, the right singular vectors of a bounded sample."""
     rows = [np.array(r["vector"]) for r in vectors.select("vector").limit(ROTATION_ROWS).collect()]
-    return {n: np.linalg.svd(np.array([r for r in rows if len(r) == n]), full_matrices=True)[2].T for n in {len(r) for r in rows}}
+    groups = ((n, np.array([r for r in rows if len(r) == n])) for n in {len(r) for r in rows})
+    return {n: np.linalg.svd(x.T @ x)[0] for n, x in groups}
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, turn: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
