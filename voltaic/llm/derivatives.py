@@ -40,8 +40,8 @@ def one_line(text: str) -> str:
 
 
 def plain_text(page: str) -> str:
-    """The visible text of an HTML page, a line for each block."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", re.sub(r"\s+", " ", page)))))
+    """The text of an HTML page without its hidden parts, a line for each block."""
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", page.replace("\n", " ").replace("\r", " "))))
     return "\n".join(line for line in map(one_line, text.split("\n")) if line)
 
 
@@ -78,7 +78,8 @@ def derive_one(record_id: str, target: str, date: str, message: bytes) -> Iterat
     if is_html and text is not None:
         if title := TITLE.search(text):
             fields.append(("title", one_line(html.unescape(title[1]))))
-        for parts in LINK.findall(HIDDEN.sub(" ", text)):
+        text = HIDDEN.sub(" ", text)
+        for parts in LINK.findall(text):
             link = html.unescape("".join(parts)).strip()
             try:
                 link = urljoin(target, link)
