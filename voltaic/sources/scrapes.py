@@ -8,6 +8,8 @@ within its page; lines that do not parse go to the rejects.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +56,12 @@ def sample_lines(scrapes: DataFrame) -> DataFrame:
 
 
 def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
-                  names: list[str] | None = None) -> Parsed:
+                  names: list[str] | None = None, keep: Sequence[str] = ()) -> Parsed:
     """Samples of stored scrape pages, with agent identity and field type.
 
     ``names`` (optional) keeps only samples of those metric names; the
-    rejects always cover every unparseable sample line.
+    rejects always cover every unparseable sample line. ``keep`` names page
+    columns to carry onto the samples.
     """
     lines = sample_lines(scrapes)
     text = F.col("text")
@@ -99,7 +102,7 @@ def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
     stamped = F.try_multiply(ts_ms.try_cast("bigint"), F.lit(NS_PER_MS))
     time_ok = ts_ms.isNull() | stamped.isNotNull()
     point = F.struct(
-        F.col("scrape_id").alias("scrape_id"), F.col("sample_no").alias("sample_no"), F.col("agent").alias("agent"),
+        *keep, F.col("scrape_id").alias("scrape_id"), F.col("sample_no").alias("sample_no"), F.col("agent").alias("agent"),
         F.col("measurement").alias("measurement"),
         F.map_from_arrays(keys, vals).alias("tags"),
         field.alias("field"),
@@ -115,7 +118,7 @@ def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
         rows = join_dimension(rows, dim, F.col("agent") == F.col("_agent"), "left").drop("_agent")
     else:
         rows = rows.withColumn("server_id", F.lit(None).cast("string"))
-    rows = rows.select("scrape_id", "sample_no", "agent", "server_id", "measurement", "tags", "field", "value", "ts_ns")
+    rows = rows.select("scrape_id", "sample_no", "agent", "server_id", "measurement", "tags", "field", "value", "ts_ns", *keep)
     reason = F.when(~F.col("_ok"), F.lit("not a sample line")).when(~distinct_keys, F.lit("repeated label")).otherwise(F.lit("time out of range"))
     rejects = staged.filter(~F.col("_ok") | ~distinct_keys | ~time_ok).select("scrape_id", "sample_no", reason.alias("reason"),
                                                                    "text")

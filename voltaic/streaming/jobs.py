@@ -51,21 +51,21 @@ def host_counters(agent_lines: DataFrame) -> DataFrame:
              & F.col("field").isin(NET_FIELDS))
             | ((F.col("measurement") == "diskio") & F.col("device").isin(DISK_NAMES) & F.col("field").isin(DISK_FIELDS)))
     s = s.filter(keep)
-    return ordered_series(s, ["server_id", "measurement", "device", "field"], "delta", ["offset"])
+    return ordered_series(s, ["server_id", "measurement", "device", "field"], "delta", ["offset"], "received_at")
 
 
 def server_energy_joules(agent_lines: DataFrame) -> DataFrame:
     """Server energy in joules per interval (earlier reading) as lines arrive."""
     p = stream_points(agent_lines, ["ipmi_sensor"]).filter(F.col("tags")["name"] == POWER_SENSOR)
     s = _fields(p, ["value"])
-    return ordered_series(s, ["server_id"], "joules", ["offset"])
+    return ordered_series(s, ["server_id"], "joules", ["offset"], "received_at")
 
 
 def gpu_energy_joules(agent_lines: DataFrame) -> DataFrame:
     """Summed GPU power times the gap to the next time, as lines arrive."""
     p = stream_points(agent_lines, ["nvidia_smi"])
     s = _fields(p, ["power_draw"]).withColumn("part", F.col("tags")["index"])
-    return ordered_series(s, ["server_id"], "joules", ["offset"], combine="sum")
+    return ordered_series(s, ["server_id"], "joules", ["offset"], "received_at", combine="sum")
 
 
 def cpu_energy_joules(agent_lines: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def cpu_energy_joules(agent_lines: DataFrame) -> DataFrame:
     p = stream_points(agent_lines, ["powerstat_package"])
     s = _fields(p, [CPU_PACKAGE_FIELD, CPU_DRAM_FIELD]).withColumn("part", F.col("tags")["package"])
     s = s.withColumn("field", F.when(F.col("field") == CPU_PACKAGE_FIELD, F.lit("pkg")).otherwise(F.lit("dram")))
-    return ordered_series(s, ["server_id"], "joules", ["offset"], combine="packages")
+    return ordered_series(s, ["server_id"], "joules", ["offset"], "received_at", combine="packages")
 
 
 def export_samples(export_lines: DataFrame, sites: DataFrame, measurements) -> DataFrame:
@@ -84,7 +84,7 @@ def export_samples(export_lines: DataFrame, sites: DataFrame, measurements) -> D
 def server_energy_kwh(export_lines: DataFrame, sites: DataFrame) -> DataFrame:
     """kWh per server interval from arriving power samples."""
     s = export_samples(export_lines, sites, [POWER_EXPORT]).withColumn("instance", F.col("tags")["instance"])
-    return ordered_series(s, ["instance"], "kwh", ["line_id", "pos"])
+    return ordered_series(s, ["instance"], "kwh", ["line_id", "pos"], "polled_at")
 
 
 def interval_totals(export_lines: DataFrame, sites: DataFrame) -> DataFrame:
@@ -92,22 +92,22 @@ def interval_totals(export_lines: DataFrame, sites: DataFrame) -> DataFrame:
     s = export_samples(export_lines, sites, NETWORK_EXPORTS + DISK_BYTE_EXPORTS + DISK_OP_EXPORTS)
     s = s.withColumn("instance", F.col("tags")["instance"]).withColumn("device", F.col("tags")["device"])
     s = s.filter(~F.col("measurement").isin(NETWORK_EXPORTS) | F.col("device").rlike(XGE_DEVICE))
-    return ordered_series(s, ["measurement", "instance", "device"], "guarded_delta", ["line_id", "pos"])
+    return ordered_series(s, ["measurement", "instance", "device"], "guarded_delta", ["line_id", "pos"], "polled_at")
 
 
 def remote_cpu_busy(export_lines: DataFrame, sites: DataFrame, servers: DataFrame) -> DataFrame:
     """Busy fraction from arriving idle-seconds counters, with server identity."""
     s = export_samples(export_lines, sites, [CPU_EXPORT]).filter(F.col("tags")["mode"] == "idle")
     s = s.withColumn("instance", F.col("tags")["instance"]).withColumn("cpu", F.col("tags")["cpu"])
-    s = attach_server_id(s, servers)
-    return ordered_series(s, ["instance", "cpu", "site_id", "server_id"], "busy", ["line_id", "pos"])
+    busy = ordered_series(s, ["instance", "cpu", "site_id"], "busy", ["line_id", "pos"], "polled_at")
+    return attach_server_id(busy, servers)
 
 
 def container_cpu_busy(scrapes: DataFrame, agents: DataFrame) -> DataFrame:
     """Container busy fractions with unchanged repeats suppressed, as scrapes arrive."""
-    s = parse_scrapes(scrapes, agents, names=["container_cpu_usage_seconds_total"]).rows
+    s = parse_scrapes(scrapes, agents, names=["container_cpu_usage_seconds_total"], keep=["scraped_at"]).rows
     s = s.withColumn("id", F.col("tags")["id"]).withColumn("cpu", F.col("tags")["cpu"])
-    return ordered_series(s, ["server_id", "id", "cpu"], "suppressed_rate", ["scrape_id", "sample_no"])
+    return ordered_series(s, ["server_id", "id", "cpu"], "suppressed_rate", ["scrape_id", "sample_no"], "scraped_at")
 
 
 FACILITY_OUT = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("site_id", T.StringType()),

@@ -7,8 +7,14 @@ already seen in its series is dropped and counted. A buffered point is
 released once it is more than ``late_ns`` behind that greatest time: no
 point that could still be accepted can precede it, so releasing in time
 order gives exactly the result of a sequential pass over the accepted
-points. When the event-time watermark passes a series' greatest time (the
-end of the input), the remaining buffer is flushed and the state removed.
+points.
+
+The watermark follows the clock by which rows land, never the times that
+devices report: a device with a wrong clock affects its own series only. When
+nothing has landed for a series for ``IDLE_MS``, its buffer is released; its
+last point stays for ``FORGET_MS`` more, so that a series that resumes
+continues where it stopped. Points that come after their place in the order
+was released are dropped and counted like other late ones.
 
 The emitted rows depend on the ``rule``:
 
@@ -42,6 +48,8 @@ from voltaic.session import ship_code
 STATE_SCHEMA = T.StructType([T.StructField("s", T.StringType())])
 MAX_GAP_S = 86_400
 SUPPRESS_NS = 600 * NS_PER_S
+IDLE_MS = 2 * 86_400_000
+FORGET_MS = 30 * 86_400_000
 _Q = Decimal("1e-12")
 
 
@@ -107,44 +115,49 @@ def _release(rule: str, combine: str | None, st: dict, upto: int | None, out: li
     ready = sorted(int(t) for t in buf if upto is None or int(t) < upto)
     for t in ready:
         value = _combine_value(buf.pop(str(t)), combine)
+        st["released"] = t
         if value is not None:
             _emit(rule, st, t, value, out)
 
 
+def _accept(st: dict, r, combine: str | None) -> None:
+    """Buffer a point; the first one to arrive for a time (and part) counts."""
+    st["max"] = int(r.ts_ns) if st["max"] is None else max(st["max"], int(r.ts_ns))
+    if combine is None:
+        st["buf"].setdefault(str(r.ts_ns), {"v": float(r.value)})
+        return
+    slot = st["buf"].setdefault(str(r.ts_ns), {})
+    if combine == "sum":
+        slot.setdefault(str(r.part), float(r.value))
+    else:
+        slot.setdefault(str(r.part), {}).setdefault(str(r.field), float(r.value))
+
+
 def series_state_function(keys: Sequence[str], rule: str, combine: str | None, arrival: Sequence[str],
-                          late_ns: int):
+                          late_ns: int, idle_ms: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else {"max": None, "last": None, "buf": {}, "dropped": 0}
+        st = json.loads(state.get[0]) if state.exists else {"max": None, "released": None, "last": None, "buf": {}}
         out: list = []
-        if state.hasTimedOut:
-            _release(rule, combine, st, None, out)
+        if state.hasTimedOut and not st["buf"]:
             state.remove()
+        elif state.hasTimedOut:
+            _release(rule, combine, st, None, out)
+            state.update((json.dumps(st),))
+            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + FORGET_MS)
         else:
             rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(arrival), kind="stable")
             dropped = 0
             for r in rows.itertuples(index=False):
-                ts = int(r.ts_ns)
-                if st["max"] is not None and ts < st["max"] - late_ns:
+                late = st["max"] is not None and r.ts_ns < st["max"] - late_ns
+                if late or (st["released"] is not None and r.ts_ns <= st["released"]):
                     dropped += 1
-                    continue
-                st["max"] = ts if st["max"] is None else max(st["max"], ts)
-                slot = st["buf"].setdefault(str(ts), {}) if combine else None
-                released_before = st["last"] is not None and ts <= st["last"][0]
-                if combine is None:
-                    if str(ts) not in st["buf"] and not released_before:
-                        st["buf"][str(ts)] = {"v": float(r.value)}
-                elif not released_before:
-                    part = str(r.part)
-                    if combine == "sum":
-                        slot.setdefault(part, float(r.value))
-                    else:
-                        slot.setdefault(part, {}).setdefault(str(r.field), float(r.value))
+                else:
+                    _accept(st, r, combine)
             if dropped:
                 out.append(("dropped", None, None, None, None, float(dropped)))
-                st["dropped"] += dropped
             _release(rule, combine, st, st["max"] - late_ns, out)
             state.update((json.dumps(st),))
-            state.setTimeoutTimestamp(st["max"] // 1_000_000 + 1)
+            state.setTimeoutTimestamp(int(rows["landed_ms"].max()) + idle_ms)
         if not out:
             return
         frame = pd.DataFrame(out, columns=["kind", "prev_ts_ns", "ts_ns", "next_ts_ns", "watts", "value"])
@@ -156,26 +169,27 @@ def series_state_function(keys: Sequence[str], rule: str, combine: str | None, a
     return fn
 
 
-def ordered_series(stream: DataFrame, keys: Sequence[str], rule: str, arrival: Sequence[str],
-                   combine: str | None = None, late_ns: int = NS_PER_DAY,
-                   watermark_delay: str = "3650 days") -> DataFrame:
+def ordered_series(stream: DataFrame, keys: Sequence[str], rule: str, arrival: Sequence[str], landed: str,
+                   combine: str | None = None, late_ns: int = NS_PER_DAY, idle_ms: int = IDLE_MS,
+                   watermark_delay: str = "1 hour") -> DataFrame:
     """Run ``rule`` over each series of ``stream`` (see the module docs).
 
     ``stream`` needs ``keys``, ``ts_ns``, ``value``, the ``arrival`` order
-    columns and, with ``combine``, ``part`` (and ``field`` for packages).
-    Output: keys, ``kind`` (``row`` or ``dropped``), interval columns and
-    ``value``. The watermark only decides when a finished series is
-    flushed; it is kept far behind the data so that it never drops a point
-    the series rule would accept.
+    columns, the time ``landed`` at which a row was received and, with
+    ``combine``, ``part`` (and ``field`` for packages). Output: keys, ``kind``
+    (``row`` or ``dropped``), interval columns and ``value``.
+
+    A row counts as landed no earlier than its micro-batch starts, so Spark
+    never takes one for late, however old it is; ``watermark_delay`` covers
+    steps of the cluster's clock. After an outage longer than ``idle_ms``,
+    raise that until the backlog is read.
     """
     ship_code()
-    timed = stream.withColumn("_event_time", F.timestamp_micros(F.call_function("div", F.col("ts_ns"), F.lit(1000))))
-    cols = [*keys, "ts_ns", "value", *arrival, "_event_time"]
-    if combine:
-        cols.append("part")
-        if combine == "packages":
-            cols.append("field")
-    timed = timed.select(*dict.fromkeys(cols)).withWatermark("_event_time", watermark_delay)
-    fn = series_state_function(list(keys), rule, combine, list(arrival), late_ns)
+    extra = {None: [], "sum": ["part"], "packages": ["part", "field"]}[combine]
+    timed = (stream.withColumn("_landed", F.greatest(F.col(landed), F.current_timestamp()))
+             .withColumn("landed_ms", F.unix_millis("_landed"))
+             .select(*dict.fromkeys([*keys, "ts_ns", "value", *arrival, *extra, "_landed", "landed_ms"]))
+             .withWatermark("_landed", watermark_delay))
+    fn = series_state_function(list(keys), rule, combine, list(arrival), late_ns, idle_ms)
     return timed.groupBy(*keys).applyInPandasWithState(fn, output_schema(keys), STATE_SCHEMA, "append",
                                                        "EventTimeTimeout")
