@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators.enrich import join_dimension, stamp_site_tags
-from voltaic.operators.vocabulary import FACILITY, IDENTITY_TAGS, SERVER
+from voltaic.operators.vocabulary import (DISK_BYTE_EXPORTS, DISK_OP_EXPORTS, FACILITY, IDENTITY_TAGS, NETWORK_EXPORTS,
+                                          SERVER)
 from voltaic.plans import containers, facility, host, remote
 from voltaic.sources.sinks import format_line, plan_batches, write_batches
 from voltaic.session import ensure_checkpoint_dir
@@ -76,28 +77,14 @@ def remote_profile(spark: SparkSession, root: str) -> DataFrame:
     """The remote deployment: exported gauges, busy fractions and counter
     deltas with server identity and the site's tags."""
     sites = read_table(spark, root, "sites")
-    ident = list(IDENTITY_TAGS)
-    p = remote.remote_power_and_fans(spark, root)
-    parts = [
-        as_samples(stamp_site_tags(p, sites), SERVER, ident + ["instance", "sensor"]),
-        as_samples(_site_of_instance(remote.remote_cpu_busy(spark, root), spark, root, sites), SERVER,
-                   ident + ["instance", "cpu"], "cpu_busy_fraction", "cpu_busy_fraction"),
-        as_samples(_site_of_instance(remote.remote_network(spark, root), spark, root, sites), SERVER,
-                   ident + ["instance", "device"]),
-        as_samples(_site_of_instance(remote.remote_disk(spark, root), spark, root, sites), SERVER,
-                   ident + ["instance", "device"]),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _site_of_instance(df: DataFrame, spark: SparkSession, root: str, sites: DataFrame) -> DataFrame:
-    """Site tags for rows that carry an instance (via the site that exported it)."""
-    s = remote.export_samples(spark, root).select("site_id", F.col("tags")["instance"].alias("_inst")).dropDuplicates()
-    joined = join_dimension(df, s, F.col("instance") == F.col("_inst"), "left").drop("_inst")
-    return stamp_site_tags(joined, sites)
+    ident = [*IDENTITY_TAGS, "instance"]
+    network = remote.counter_deltas_by_site(spark, root, NETWORK_EXPORTS, remote.XGE_DEVICE)
+    disk = remote.counter_deltas_by_site(spark, root, DISK_BYTE_EXPORTS + DISK_OP_EXPORTS)
+    gauges = as_samples(stamp_site_tags(remote.remote_power_and_fans(spark, root), sites), SERVER, [*ident, "sensor"])
+    busy = as_samples(stamp_site_tags(remote.cpu_busy_by_site(spark, root), sites), SERVER, [*ident, "cpu"],
+                      "cpu_busy_fraction", "cpu_busy_fraction")
+    counters = as_samples(stamp_site_tags(network.unionByName(disk), sites), SERVER, [*ident, "device"])
+    return gauges.unionByName(busy).unionByName(counters)
 
 
 def deliver_profile(samples: DataFrame, store: str) -> DataFrame:

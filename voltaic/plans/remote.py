@@ -144,7 +144,8 @@ def remote_power_and_fans(spark: SparkSession, root: str) -> DataFrame:
                     map_names(F.col("measurement"), REMOTE_FIELDS).alias("field"), "ts_ns", "value")
 
 
-def _remote_cpu_busy(spark: SparkSession, root: str, first_only: bool) -> DataFrame:
+def cpu_busy_by_site(spark: SparkSession, root: str, first_only: bool = False) -> DataFrame:
+    """Busy fraction per remote CPU, with the site that exported it."""
     s = (export_samples(spark, root, [CPU_EXPORT], first_only=first_only)
          .filter(_label("mode") == "idle")
          .withColumn("instance", _label("instance")).withColumn("cpu", _label("cpu")))
@@ -153,20 +154,21 @@ def _remote_cpu_busy(spark: SparkSession, root: str, first_only: bool) -> DataFr
     linked = linked.filter(F.col("prev_ts_ns").isNotNull())
     busy = F.lit(1.0) - F.try_divide(F.col("value") - F.col("prev_value"), seconds_between("ts_ns", "prev_ts_ns"))
     out = attach_server_id(linked, _servers(spark, root))
-    return out.select("instance", "cpu", "server_id", "prev_ts_ns", "ts_ns", busy.alias("cpu_busy_fraction"))
+    return out.select("site_id", "instance", "cpu", "server_id", "prev_ts_ns", "ts_ns", busy.alias("cpu_busy_fraction"))
 
 
 def remote_cpu_busy(spark: SparkSession, root: str) -> DataFrame:
     """Busy fraction per remote CPU: one minus idle seconds per elapsed second."""
-    return _remote_cpu_busy(spark, root, first_only=False)
+    return cpu_busy_by_site(spark, root).drop("site_id")
 
 
 def remote_cpu_busy_compat(spark: SparkSession, root: str) -> DataFrame:
     """Busy fraction as the earlier crawler produced it: first sample per block only."""
-    return _remote_cpu_busy(spark, root, first_only=True)
+    return cpu_busy_by_site(spark, root, first_only=True).drop("site_id")
 
 
-def _remote_deltas(spark: SparkSession, root: str, measurements, device_pattern=None) -> DataFrame:
+def counter_deltas_by_site(spark: SparkSession, root: str, measurements, device_pattern=None) -> DataFrame:
+    """Counter deltas per remote device, with the site that exported them."""
     s = (export_samples(spark, root, measurements)
          .withColumn("instance", _label("instance")).withColumn("device", _label("device")))
     if device_pattern:
@@ -175,19 +177,19 @@ def _remote_deltas(spark: SparkSession, root: str, measurements, device_pattern=
                          dedupe_by=[series_entries()])
     linked = linked.filter(F.col("prev_ts_ns").isNotNull())
     out = attach_server_id(linked, _servers(spark, root))
-    return out.select("instance", "device", "server_id",
+    return out.select("site_id", "instance", "device", "server_id",
                       map_names(F.col("measurement"), REMOTE_FIELDS).alias("field"),
                       "prev_ts_ns", "ts_ns", (F.col("value") - F.col("prev_value")).alias("value"))
 
 
 def remote_network(spark: SparkSession, root: str) -> DataFrame:
     """Per-interval network counter deltas of the xge interfaces, with server id."""
-    return _remote_deltas(spark, root, NETWORK_EXPORTS, XGE_DEVICE)
+    return counter_deltas_by_site(spark, root, NETWORK_EXPORTS, XGE_DEVICE).drop("site_id")
 
 
 def remote_disk(spark: SparkSession, root: str) -> DataFrame:
     """Per-interval disk byte and operation deltas of all devices, with server id."""
-    return _remote_deltas(spark, root, DISK_BYTE_EXPORTS + DISK_OP_EXPORTS)
+    return counter_deltas_by_site(spark, root, DISK_BYTE_EXPORTS + DISK_OP_EXPORTS).drop("site_id")
 
 
 def key_columns(measurement_col: str = "measurement"):
