@@ -63,3 +63,16 @@ def test_entry_inside_first_interval_of_day(spark):
 
 def test_empty_input(spark):
     assert run(spark, []) == []
+
+
+def test_buckets_cut_by_small_batches(spark):
+    # Made-up series of very different lengths, read in batches of seven rows.
+    rng = random.Random(11)
+    pts = [(f"s{s}", (i * 200 + rng.randrange(100)) * S, float(i // rng.choice([5, 40])))
+           for s in range(12) for i in range(rng.choice([1, 3, 7, 14, 900]))]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert run(spark, pts) == brute_force(pts)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)

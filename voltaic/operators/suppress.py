@@ -10,29 +10,29 @@ three steps:
   with ``link_series``). The first point of every run is always emitted,
   so runs are independent; inside a run emission is the greedy chain "next
   point at least ``interval`` after the last emitted one".
-* Each (series, day) bucket is handled by its own task. Only the bucket's
-  leading stretch, which continues a run from earlier days, depends on the
-  past, and only through one number: the last emitted time before the
-  bucket. Every entry time maps to one of a few candidate first emissions
-  (the points of the bucket's first ``interval``), so a first pass records
-  the exit time for each candidate.
-* A fold over the per-day summaries of each series (one small row per day)
+* Only the leading stretch of a (series, day) bucket, which continues a run
+  from earlier days, depends on the past, and only through one number: the
+  last emitted time before the bucket. Every entry time maps to one of a few
+  candidate first emissions (the points of the bucket's first ``interval``),
+  so a first pass records the exit time for each candidate.
+* A walk over the per-day summaries of each series (one small row per day)
   resolves the real entry time of every bucket; a second pass over the
   buckets then marks the emitted points.
 
-No task ever holds more than one bucket of one series, however long a run
-or a series is.
+All passes read sorted partitions as a stream of Arrow batches. A task holds
+one batch and the bucket that it cuts, however long a run or a series is and
+however many series share a partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltaic.functions.timeconv import NS_PER_DAY, NS_PER_S, floor_to
 from voltaic.operators.series import link_series
@@ -40,139 +40,126 @@ from voltaic.session import ship_code
 
 SK = "_sk"
 BK = "_bk"
-GROUPS_PER_PARTITION = 4
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField(SK, T.StringType()),
-    T.StructField(BK, T.LongType()),
-    T.StructField("lead_len", T.LongType()),
-    T.StructField("lead_ts", T.ArrayType(T.LongType())),
-    T.StructField("lead_exit", T.ArrayType(T.LongType())),
-    T.StructField("tail_exit", T.LongType()),
-])
-ENTRY_SCHEMA = T.StructType([
-    T.StructField(SK, T.StringType()),
-    T.StructField(BK, T.LongType()),
-    T.StructField("entry", T.LongType()),
-])
-
-
-def _chain(t: np.ndarray, start: int, end: int, gap: int) -> list[int]:
-    """Greedy emissions from ``start`` within ``[start, end)``."""
-    kept = []
-    i = start
-    while i < end:
-        kept.append(i)
-        i = int(np.searchsorted(t[:end], t[i] + gap, side="left"))
-    return kept
-
-
-def _unit_summary(t: np.ndarray, flags: np.ndarray, bucket: int, gap: int):
-    """Leading-stretch candidates and exits, and the exit after the last run start."""
-    starts = [int(i) for i in np.flatnonzero(flags)]
-    n = len(t)
-    m = starts[0] if starts else n
-    lead_ts: list[int] = []
-    lead_exit: list[int] = []
-    if m > 0:
-        nxt = np.searchsorted(t[:m], t[:m] + gap, side="left")
-        exit_idx = np.empty(m, dtype=np.int64)
-        for i in range(m - 1, -1, -1):
-            exit_idx[i] = i if nxt[i] >= m else exit_idx[nxt[i]]
-        c_max = int(np.searchsorted(t[:m], bucket + gap, side="left"))
-        upto = min(c_max, m - 1) + 1
-        lead_ts = [int(x) for x in t[:upto]]
-        lead_exit = [int(t[exit_idx[c]]) for c in range(upto)]
-    tail = int(t[_chain(t, starts[-1], n, gap)[-1]]) if starts else None
-    return m, lead_ts, lead_exit, tail
-
-
-def _unit_keep(t: np.ndarray, flags: np.ndarray, entry, gap: int) -> np.ndarray:
-    starts = [int(i) for i in np.flatnonzero(flags)]
-    n = len(t)
-    m = starts[0] if starts else n
-    keep = np.zeros(n, dtype=bool)
-    if m > 0:
-        c = 0 if entry is None or pd.isna(entry) else int(np.searchsorted(t[:m], int(entry) + gap, side="left"))
-        keep[_chain(t, c, m, gap)] = True
-    bounds = starts + [n]
-    for s, e in zip(bounds[:-1], bounds[1:]):
-        keep[_chain(t, s, e, gap)] = True
-    return keep
-
-
-def _units(pdf: pd.DataFrame):
-    """Sort by (series, bucket, time) and yield each unit's row slice."""
-    pdf = pdf.sort_values([SK, BK, "_t"], kind="stable").reset_index(drop=True)
-    sk = pdf[SK].to_numpy()
-    bk = pdf[BK].to_numpy(dtype=np.int64)
-    change = np.ones(len(pdf), dtype=bool)
-    if len(pdf) > 1:
-        change[1:] = (sk[1:] != sk[:-1]) | (bk[1:] != bk[:-1])
-    bounds = list(np.flatnonzero(change)) + [len(pdf)]
-    return pdf, list(zip(bounds[:-1], bounds[1:]))
-
-
-def _summarize(gap: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, units = _units(pdf)
-        t_all = pdf["_t"].to_numpy(dtype=np.int64)
-        f_all = pdf["_start"].to_numpy(dtype=bool)
-        out = {SK: [], BK: [], "lead_len": [], "lead_ts": [], "lead_exit": [], "tail_exit": []}
-        for a, b in units:
-            bucket = int(pdf[BK].iat[a])
-            m, lead_ts, lead_exit, tail = _unit_summary(t_all[a:b], f_all[a:b], bucket, gap)
-            out[SK].append(pdf[SK].iat[a])
-            out[BK].append(bucket)
-            out["lead_len"].append(m)
-            out["lead_ts"].append(lead_ts)
-            out["lead_exit"].append(lead_exit)
-            out["tail_exit"].append(tail)
-        return pd.DataFrame(out)
-    return fn
+SUMMARY_SCHEMA = f"{SK} string, {BK} long, lead_ts array<long>, lead_exit array<long>, tail_exit long"
+ENTRY_SCHEMA = f"{SK} string, {BK} long, _entry long"
+
+
+def _bucket_starts(table: pa.Table) -> np.ndarray:
+    """Row numbers at which a new (series, day) bucket begins."""
+    new = np.ones(len(table), dtype=bool)
+    if len(table) > 1:
+        differs = [pc.not_equal(table[c].slice(1), table[c].slice(0, len(table) - 1)) for c in (SK, BK)]
+        new[1:] = pc.or_(*differs).to_numpy()
+    return np.flatnonzero(new)
+
+
+def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no bucket is cut in two."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        cut = int(_bucket_starts(table)[-1])
+        if held and cut == 0:
+            ends = pa.concat_tables([held[-1].slice(len(held[-1]) - 1), table.slice(0, 1)])
+            if len(_bucket_starts(ends)) == 2:
+                yield pa.concat_tables(held).combine_chunks()
+                held = []
+        elif cut:
+            yield pa.concat_tables([*held, table.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(table.slice(cut))
+    if held:
+        yield pa.concat_tables(held).combine_chunks()
+
+
+class _Runs:
+    """The buckets of a table and, for every point, the next emission of its run."""
+
+    def __init__(self, table: pa.Table, gap: int, bucket_ns: int):
+        n = len(table)
+        self.first = _bucket_starts(table)
+        self.end = np.append(self.first[1:], n)
+        bucket = np.repeat(np.arange(len(self.first)), self.end - self.first)
+        # One ascending clock for all buckets, so that one search serves them all.
+        self.clock = table["_t"].to_numpy() - table[BK].to_numpy() + bucket * (bucket_ns + gap)
+        self.starts = table["_start"].to_numpy()
+        opens = self.starts.copy()
+        opens[self.first] = True
+        run_first = np.flatnonzero(opens)
+        run_end = np.append(run_first[1:], n)
+        self.run_end = np.repeat(run_end, run_end - run_first)
+        self.following = np.searchsorted(self.clock, self.clock + gap)
+        self.lead = ~self.starts[self.first]
+        self.lead_end = self.run_end[self.first]
+
+
+def _summarize(gap: int, bucket_ns: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            r = _Runs(table, gap, bucket_ns)
+            last = np.where(r.following < r.run_end, r.following, np.arange(len(table)))
+            while not np.array_equal(further := last[last], last):
+                last = further
+            t = table["_t"].to_numpy()
+            base = np.arange(len(r.first)) * (bucket_ns + gap)
+            upto = np.minimum(np.searchsorted(r.clock, base + gap) + 1, r.lead_end)
+            spans = [slice(a, b) if lead else slice(0, 0) for a, b, lead in zip(r.first, upto, r.lead)]
+            heads = np.flatnonzero(r.starts)
+            at = np.searchsorted(heads, r.end) - 1  # the last run that starts in each bucket
+            tail = [int(t[last[heads[i]]]) if i >= 0 and heads[i] >= a else None for i, a in zip(at, r.first)]
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_pydict({
+                SK: table[SK].take(pa.array(r.first)).combine_chunks(),
+                BK: pa.array(table[BK].to_numpy()[r.first]),
+                "lead_ts": pa.array([t[s] for s in spans], longs),
+                "lead_exit": pa.array([t[last[s]] for s in spans], longs),
+                "tail_exit": pa.array(tail, pa.int64()),
+            })
+    return run
 
 
 def _entries(gap: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([SK, BK], kind="stable").reset_index(drop=True)
-        series = pdf[SK].to_numpy()
-        lead_len = pdf["lead_len"].to_numpy()
-        lead_ts_all = pdf["lead_ts"].to_numpy()
-        lead_exit_all = pdf["lead_exit"].to_numpy()
-        tail_all = pdf["tail_exit"].to_numpy()
-        entries = []
-        last = None
-        current = None
-        for i in range(len(pdf)):
-            if series[i] != current:
-                current, last = series[i], None
-            entries.append(last)
-            m = int(lead_len[i])
-            exit_time = last
-            if m > 0 and last is not None:
-                lead_ts = np.asarray(lead_ts_all[i], dtype=np.int64)
-                c = int(np.searchsorted(lead_ts, last + gap, side="left"))
-                if c < len(lead_ts):
-                    exit_time = int(lead_exit_all[i][c])
-            elif m > 0:
-                exit_time = int(lead_exit_all[i][0]) if len(lead_exit_all[i]) else None
-            if tail_all[i] is not None and not pd.isna(tail_all[i]):
-                exit_time = int(tail_all[i])
-            last = exit_time
-        return pd.DataFrame({SK: series, BK: pdf[BK].to_numpy(), "entry": pd.array(entries, dtype="Int64")})
-    return fn
-
-
-def _emit(gap: int, columns: list[str]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, units = _units(pdf)
-        t_all = pdf["_t"].to_numpy(dtype=np.int64)
-        f_all = pdf["_start"].to_numpy(dtype=bool)
-        keep = np.zeros(len(pdf), dtype=bool)
-        for a, b in units:
-            keep[a:b] = _unit_keep(t_all[a:b], f_all[a:b], pdf["entry"].iat[a], gap)
-        return pdf.loc[keep, columns]
-    return fn
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series, emitted = None, None
+        for batch in batches:
+            entries = []
+            for day in batch.to_pylist():
+                if day[SK] != series:
+                    series, emitted = day[SK], None
+                entries.append(emitted)
+                if day["lead_ts"] and emitted is not None:
+                    candidate = int(np.searchsorted(day["lead_ts"], emitted + gap))
+                    if candidate < len(day["lead_ts"]):
+                        emitted = day["lead_exit"][candidate]
+                if day["tail_exit"] is not None:
+                    emitted = day["tail_exit"]
+            yield pa.RecordBatch.from_pydict({SK: batch.column(SK), BK: batch.column(BK),
+                                              "_entry": pa.array(entries, pa.int64())})
+    return run
+
+
+def _emit(gap: int, bucket_ns: int, columns: list[str]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches):
+            # Each bucket begins with its entry row, which has no point.
+            marks = _bucket_starts(table)
+            entry = table["_entry"].take(pa.array(marks))
+            known = entry.is_valid().to_numpy()
+            entry = entry.fill_null(0).to_numpy()
+            table = table.filter(table["_t"].is_valid()).combine_chunks()
+            r = _Runs(table, gap, bucket_ns)
+            base = np.arange(len(r.first)) * (bucket_ns + gap) - table[BK].to_numpy()[r.first]
+            resumed = np.where(known, np.searchsorted(r.clock, np.where(known, entry + gap + base, 0)), r.first)
+            resumed = np.maximum(resumed, r.first)
+            keep = r.starts.copy()
+            now = np.concatenate([np.flatnonzero(r.starts), resumed[r.lead & (resumed < r.lead_end)]])
+            while len(now):
+                keep[now] = True
+                now = r.following[now][r.following[now] < r.run_end[now]]
+            yield from table.select(columns).filter(pa.array(keep)).to_batches()
+    return run
 
 
 def suppress_unchanged(df: DataFrame, keys: Sequence, value: Column, ts: str = "ts_ns",
@@ -202,16 +189,9 @@ def suppress_unchanged(df: DataFrame, keys: Sequence, value: Column, ts: str = "
                   .withColumn("_t", F.col(ts))
                   .select(*cols, SK, BK, "_t", "_start"))
 
-    # Many (series, day) units share one pandas call: units are hashed into
-    # a few groups per shuffle partition, so a call holds about one shuffle
-    # partition's rows and never more than whole units.
-    groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * GROUPS_PER_PARTITION
-    rows = rows.withColumn("_grp", F.pmod(F.xxhash64(SK, BK), F.lit(groups)))
-    summaries = rows.select("_grp", SK, BK, "_t", "_start").groupBy("_grp").applyInPandas(
-        _summarize(gap), SUMMARY_SCHEMA)
-    entries = (summaries.withColumn("_sgrp", F.pmod(F.xxhash64(SK), F.lit(groups)))
-                        .groupBy("_sgrp").applyInPandas(_entries(gap), ENTRY_SCHEMA))
-    with_entry = rows.join(entries, [SK, BK], "left")
-    out_schema = T.StructType([f for f in df.schema.fields])
-    chained = with_entry.groupBy("_grp").applyInPandas(_emit(gap, cols), out_schema)
+    by_time = lambda d: d.repartition(SK, BK).sortWithinPartitions(SK, BK, F.col("_t").asc_nulls_first())
+    summaries = by_time(rows.select(SK, BK, "_t", "_start")).mapInArrow(_summarize(gap, bucket_ns), SUMMARY_SCHEMA)
+    entries = summaries.repartition(SK).sortWithinPartitions(SK, BK).mapInArrow(_entries(gap), ENTRY_SCHEMA)
+    chained = by_time(rows.unionByName(entries, allowMissingColumns=True)).mapInArrow(
+        _emit(gap, bucket_ns, cols), df.schema)
     return single.unionByName(chained)
