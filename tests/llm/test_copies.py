@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -31,21 +32,40 @@ def test_components_of_chains_and_stars(spark):
     assert roots == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_copies(spark, size, percent):
-    docs = documents()
+def linked(docs, size, percent):
+    """Number of shingles and component of each document, by comparing all pairs."""
     sets = {}
     for i, text, *_ in docs:
         words = re.findall(WORD, re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
         sets[i] = {tuple(words[j : j + size]) for j in range(max(1, len(words) - size + 1))} if words else set()
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    pairs = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    root, before = {i: i for i in sets}, None
+    while root != before:
+        before = dict(root)
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    return sorted((i, len(s), root[i]) for i, s in sets.items())
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+def test_near_copies(spark, size, percent):
+    docs = documents()
     found = group_near_copies(spark.createDataFrame(docs, SCHEMA), size, percent).collect()
-    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == sorted((i, len(s), root[i]) for i, s in sets.items())
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == linked(docs, size, percent)
+
+
+@pytest.mark.parametrize("values", [12, 60, 400])
+def test_near_copies_among_form_letters(spark, values):
+    rng = random.Random(values)
+    template = [f"t{i}" for i in range(60)]  # made-up letters: one template, three words filled in
+    docs = []
+    for i in range(600):
+        letter = list(template)
+        for slot in (10, 30, 50):
+            letter[slot] = f"v{slot}-{rng.randrange(values)}"
+        docs.append((i, " ".join(letter)))
+    found = group_near_copies(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == linked(docs, 3, 85)
 
 
 def test_repeated_passages(spark):
