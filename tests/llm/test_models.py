@@ -6,10 +6,12 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from odd_rows import SCHEMA, documents
 
 from voltaic.llm import fluency, personal_data, segmentations, toxicity
+from voltaic.llm.words import hashes, split
 
 
 def test_grammar_reads_clauses():
@@ -59,6 +61,17 @@ def test_fluent_texts_score_higher(spark):
     assert scores[101]["log_likelihood"] == scores[102]["log_likelihood"] == 0 and scores[101]["per_word"] is None
 
 
+def test_each_rare_word_has_its_own_count(spark):
+    names, seen = [f"x{i}" for i in range(40000)], {}
+    for name, h in zip(names, hashes(split(pa.array(names))).tolist(), strict=True):
+        if (pair := seen.setdefault((h >> 48, h & 127), name)) != name:  # hashes that agree at both ends
+            break
+    filler = " ".join(f"f{i}" for i in range(1000))
+    docs = [(0, " ".join([filler] * 5)), (1, pair), (2, name), (3, f"{pair} {pair} {pair}")]
+    scores = {r["doc_id"]: r["log_likelihood"] for r in fluency.pseudo_likelihood(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert abs(scores[1] - scores[2] - math.log(4)) < 1e-4
+
+
 @pytest.fixture
 def model():
     if "TOKENIZER_DIR" not in os.environ:

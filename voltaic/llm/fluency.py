@@ -2,9 +2,10 @@
 
 A small network reads the two words on either side of a hidden word and
 predicts it; a document's score is the sum of its words' log-probabilities.
-Words are counted over the whole corpus in hash buckets. Frequent buckets are
-classes of their own, rare ones share a class; the network predicts the class
-in two halves, and the counts give the bucket within its class. Every
+Words are counted over the whole corpus in a table that grows with the
+vocabulary. Frequent words are classes of their own, rare ones share a class;
+the network predicts the class in two halves, and the counts, joined to the
+words, give the word within its class. Every
 partition trains a copy on all of its documents, and the copies are averaged
 by their number of words.
 """
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.tables import BROADCAST_KEYS, stored
 from voltaic.llm.words import hashes, pieces, split
 from voltaic.session import ensure_checkpoint_dir
 
-#: Hash buckets for words, classes per half (classes: its square), classes that rare buckets share, hidden units.
-BUCKETS, HALF, RARE, HIDDEN = 1 << 16, 32, 128, 16
+#: Classes per half (classes: its square), classes that rare words share (a power of two), hidden units.
+HALF, RARE, HIDDEN = 32, 128, 16
 CLASSES = HALF * HALF
 OFFSETS = (-2, -1, 1, 2)
 #: Words in one training step, its size, and copies that one task averages.
@@ -32,34 +34,42 @@ SHAPES = {"inputs": (len(OFFSETS) * (CLASSES + 1), HIDDEN), "first": (HIDDEN, HA
 
 
 class Lexicon(NamedTuple):
-    classes: np.ndarray  # class of each bucket
-    within: np.ndarray  # log-probability of each bucket in its class
+    frequent: np.ndarray  # sorted hashes of the words with a class of their own
+    own: np.ndarray  # their classes
+    within: np.ndarray  # for each class, what to add to the log of a rare word's count for its log-probability in the class
 
 
-def buckets(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word, and each text's first word."""
+def word_hashes(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and each text's first word."""
     words = split(piece.column("text"), lower=True)
-    return (hashes(words) >> np.uint64(48)).astype(np.int32), words.first
+    return hashes(words).view(np.int64), words.first
 
 
-def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: word counts of a partition."""
-    total = np.zeros(BUCKETS, np.int64)
+def classes_of(words: np.ndarray, known: Lexicon) -> np.ndarray:
+    """Class of each word."""
+    at = np.minimum(np.searchsorted(known.frequent, words), len(known.frequent) - 1)
+    return np.where(known.frequent[at] == words, known.own[at], CLASSES - RARE + (words & (RARE - 1))).astype(np.int32)
+
+
+def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: word counts of each piece."""
     for piece in pieces(batches):
-        total += np.bincount(buckets(piece)[0], minlength=BUCKETS)
-    yield pa.RecordBatch.from_pydict({"bucket": np.flatnonzero(total).astype(np.int32), "words": total[total > 0]})
+        words, counts = np.unique(word_hashes(piece)[0], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"word": words, "n": counts.astype(np.int64)})
 
 
-def lexicon(docs: DataFrame) -> Lexicon:
-    """Classes and log-probabilities from the counts of all words."""
-    counts = np.zeros(BUCKETS)
-    for row in docs.select("text").mapInArrow(count_buckets, "bucket int, words long").groupBy("bucket").agg(F.sum("words").alias("words")).collect():
-        counts[row["bucket"]] = row["words"]
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(BUCKETS, np.int32)
-    classes[order] = np.where(np.arange(BUCKETS) < CLASSES - RARE, np.arange(BUCKETS), CLASSES - RARE + np.arange(BUCKETS) % RARE)
-    counts += 0.5  # buckets without words
-    return Lexicon(classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32))
+def lexicon(docs: DataFrame) -> tuple[Lexicon, DataFrame]:
+    """The classes, and the count ``n`` of every ``word``."""
+    counts = stored(docs.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    top = counts.orderBy(F.desc("n"), "word").limit(CLASSES - RARE).collect()
+    totals = np.zeros(CLASSES, np.int64)
+    for row in counts.groupBy(F.col("word").bitwiseAND(F.lit(RARE - 1)).alias("rare")).agg(F.sum("n").alias("n")).collect():
+        totals[CLASSES - RARE + row["rare"]] = row["n"]
+    for row in top:
+        totals[CLASSES - RARE + (row["word"] & (RARE - 1))] -= row["n"]
+    frequent = np.array([row["word"] for row in top], np.int64)
+    own = np.argsort(frequent)
+    return Lexicon(frequent[own], own, -np.log(np.maximum(totals, 1))), counts
 
 
 def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -105,8 +115,8 @@ def learn(start: np.ndarray, words: Lexicon):
         slope = np.zeros_like(flat)
         grad = unpack(slope)
         for piece in pieces(batches):
-            bucket, first = buckets(piece)
-            classes = words.classes[bucket]
+            each, first = word_hashes(piece)
+            classes = classes_of(each, words)
             rows = contexts(classes, first)
             for begin in range(0, len(classes), STEP_WORDS):
                 part = slice(begin, begin + STEP_WORDS)
@@ -158,15 +168,15 @@ def train(docs: DataFrame, words: Lexicon) -> np.ndarray:
     return start if trained is None else trained
 
 
-def score(docs: DataFrame, words: Lexicon, network: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, words: Lexicon, counts: DataFrame, network: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (sum) and ``per_word`` (null without words) for each row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = unpack(network)
         for piece in pieces(batches):
-            bucket, first = buckets(piece)
-            classes = words.classes[bucket]
-            rows, each = contexts(classes, first), words.within[bucket].astype(np.float64)
+            own, first = word_hashes(piece)
+            classes = classes_of(own, words)
+            rows, each = contexts(classes, first), words.within[classes]
             for begin in range(0, len(classes), STEP_WORDS):
                 part = slice(begin, begin + STEP_WORDS)
                 one, two = np.divmod(classes[part], HALF)
@@ -174,10 +184,18 @@ def score(docs: DataFrame, words: Lexicon, network: np.ndarray) -> DataFrame:
                 at = np.arange(len(one))
                 each[part] += p[at, one] + q[at, two]
             sums = np.concatenate(([0.0], np.cumsum(each)))
-            total, n = sums[first[1:]] - sums[first[:-1]], np.diff(first)
-            yield pa.RecordBatch.from_pydict({"doc_id": piece.column("doc_id"), "n_words": n, "log_likelihood": total, "per_word": pa.array(total / np.maximum(n, 1), mask=n == 0)})
+            rare = classes >= CLASSES - RARE
+            ends = np.concatenate(([0], np.cumsum(rare)))[first]
+            yield pa.RecordBatch.from_pydict({"doc_id": piece.column("doc_id"), "n_words": np.diff(first), "classes": sums[first[1:]] - sums[first[:-1]],
+                                              "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own[rare]))})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double, per_word double")
+    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, classes double, rare array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "class-scores")
+    repeated = counts.filter("n > 1").select("word", F.log("n").alias("log_n"))  # the log of a single one is 0
+    within = (scored.select("row", F.explode("rare").alias("word")).join(F.broadcast(repeated) if repeated.count() <= BROADCAST_KEYS else repeated, "word")
+              .groupBy("row").agg(F.sum("log_n").alias("within")))
+    total = F.col("classes") + F.coalesce("within", F.lit(0.0))
+    return scored.join(within, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"))
 
 
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
@@ -187,8 +205,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     per input row; null and empty texts have no words and score 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    words = lexicon(docs)
-    return score(docs, words, train(docs, words))
+    words, counts = lexicon(docs)
+    return score(docs, words, counts, train(docs, words))
 
 
 def fluency(spark: SparkSession, data_dir: str) -> DataFrame:
