@@ -27,6 +27,16 @@ def test_mix_meets_its_targets(spark):
     assert sorted(plan) == sorted(mixing.plan_mix(docs.repartition(7)).collect())
 
 
+def test_mix_of_many_small_sources(spark):
+    rows = [(i, "w " * (1 + i % 7), f"s{i % 1300}") for i in range(3900)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.5).collect()
+    taken, target = defaultdict(int), {}
+    for r in plan:
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    assert len(plan) == len(rows) and len(target) == 1300 and all(abs(taken[s] - target[s]) <= 7 for s in target)
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     plan = mixing.plan_mix(docs)

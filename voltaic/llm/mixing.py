@@ -4,9 +4,9 @@ Each source gets a target number of words; its documents are then wanted a
 fractional number of times. The whole part is taken as it is. The fractions
 are rounded in pairs: words move at random from one document's share to the
 other's until one share is 0 or 1, which keeps the source's total and every
-document's expectation. Cells of about a thousand documents each leave one
-open share per source; those meet in the cells of the next level, until one
-cell is left, where each source's last open share is rounded to the nearer side.
+document's expectation. A source's documents are dealt to cells of about a
+thousand, which leave one open share each; those meet in the cells of the next
+level, until each source has one open share, which is rounded to the nearer side.
 """
 
 from __future__ import annotations
@@ -113,22 +113,23 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     sizes = docs.select("doc_id", "source", "text").mapInArrow(count_words, "doc_id long, source string, size long").checkpoint()
     targets = source_targets(sizes, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (sizes.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    few = targets.count() <= 10_000
+    rows = (sizes.join(F.broadcast(targets) if few else targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
             .withColumn("whole", F.floor(rate)).withColumn("share", rate - F.col("whole")))
     columns = ["doc_id", "source", "size", "source_size", "target", "whole", "share"]
     undecided = (F.col("share") > 0) & (F.col("share") < 1) & (F.col("size") > 0)
     settled, unsettled, level = [rows.filter(~undecided).withColumn("share", F.lit(0.0)).select(columns)], rows.filter(undecided).select(columns), 0
-    cells = sizes.count() // CELL_ROWS + 1
     while True:
-        placed = (unsettled.withColumn("cell", F.pmod(F.xxhash64("doc_id", F.lit(level)), F.lit(cells))).withColumn("draw", draw(seed, level))
-                  .repartition("cell").sortWithinPartitions("cell", "source", F.desc("size"), "doc_id"))
+        cells = unsettled.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("open")).checkpoint()
+        if (cells.agg(F.max("open")).first()[0] or 0) <= 1:
+            break
+        placed = (unsettled.join(F.broadcast(cells) if few else cells, F.col("source").eqNullSafe(F.col("of")))
+                  .withColumn("cell", F.pmod(F.xxhash64("doc_id", F.lit(level)), F.ceil(F.col("open") / CELL_ROWS))).withColumn("draw", draw(seed, level))
+                  .select(*columns, "cell", "draw").repartition("source", "cell").sortWithinPartitions("cell", "source", F.desc("size"), "doc_id"))
         kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema)
         rounded = placed.mapInArrow(round_in_pairs, kinds).select(columns).checkpoint()
         settled.append(rounded.filter(~undecided))
         unsettled, level = rounded.filter(undecided), level + 1
-        if cells == 1:
-            break
-        cells = unsettled.count() // CELL_ROWS + 1
     settled.append(unsettled.withColumn("share", F.round("share")))
     out = settled[0]
     for part in settled[1:]:
