@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -48,6 +49,18 @@ def test_personal_data_by_pattern_and_by_field():
     assert personal_data.added_spans(["in 2019 there were 12 dogs", ""], [[], []], field) == [[], []]
 
 
+def test_a_long_run_does_not_pad_the_others():
+    field = personal_data.train(personal_data.parse_examples(personal_data.EXAMPLES), steps=20)
+    runs = [["call", "(312)", "555-0111", "now"]] * 400 + [["12", "7.5"] * 5000] + [["in", "2019"]]
+    tracemalloc.start()
+    labels = personal_data.decode(field, runs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+    assert [len(x) for x in labels] == [len(x) for x in runs]
+    assert all((a == personal_data.decode(field, [r])[0]).all() for a, r in zip(labels[399:], runs[399:], strict=True))
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     assert personal_data.find(docs).count() == docs.count()

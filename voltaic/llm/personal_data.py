@@ -29,6 +29,8 @@ TOKEN = re.compile(r"[^\s]+")
 
 #: Words on either side of a digit or an at sign that the field reads.
 CONTEXT = 3
+#: Words, padding included, that are decoded at once; a longer run is decoded alone.
+PADDED = 1 << 16
 LABELS = ("other", *KINDS)
 #: Made-up sentences; braces hold a kind and the words that belong to it.
 EXAMPLES = """\
@@ -172,9 +174,18 @@ def train(examples: list[tuple[list[str], list[int]]], steps: int = 300, rate: f
 
 
 def decode(field: Field, sentences: Sequence[Sequence[str]]) -> list[np.ndarray]:
-    """The best label sequence of each sentence (Viterbi), many sentences at a time."""
-    if not sentences:
-        return []
+    """The best label sequence of each sentence, those of similar length together."""
+    order = sorted(range(len(sentences)), key=lambda i: len(sentences[i]))
+    out = {}
+    while order:
+        block = order[-max(1, PADDED // len(sentences[order[-1]])) :]
+        del order[-len(block) :]
+        out.update(zip(block, _decode_block(field, [sentences[i] for i in block]), strict=True))
+    return [out[i] for i in range(len(sentences))]
+
+
+def _decode_block(field: Field, sentences: Sequence[Sequence[str]]) -> list[np.ndarray]:
+    """Viterbi over all sentences at once, padded to the longest."""
     scores, there = _emissions(field, sentences)
     best, came = scores[:, 0], []
     for t in range(1, scores.shape[1]):
