@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import defaultdict
 
 import numpy as np
@@ -76,3 +77,14 @@ def test_derivatives_refer_to_their_response(derived):
     head, _, rest = bytes(text["record"]).partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: <urn:1>" in head and text["block_digest"].encode() in head
     assert rest == text["block"].encode() + b"\r\n\r\n" and f"Content-Length: {len(text['block'].encode())}".encode() in head
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_chunked_responses_are_joined(packed):
+    page = b"<title>A</title><p>One two three</p>"
+    data = gzip.compress(page) if packed else page
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (data[:25], data[25:])) + b"0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n" + b"Content-Encoding: gzip\r\n" * packed + b"\r\n"
+    for payload in (chunks, data):  # some archives keep the header and join the chunks
+        meta, text = derivatives.derive_one("<urn:1>", "http://e.org/", "", head + payload)
+        assert text[6] == "One two three" and "title: A\r\n" in meta[6] and f"source-payload-digest: {derivatives.digest(payload)}" in meta[6]

@@ -26,6 +26,7 @@ TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'<>]+))""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 RECORD = "record_id string, type string, refers_to string, target_uri string, date string, content_type string, block string, block_digest string, record binary"
 
 
@@ -52,8 +53,24 @@ def read_http(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(one_line(k), one_line(v)) for k, _, v in (x.partition(":") for x in lines) if k.strip()], payload
 
 
+def without_chunks(payload: bytes) -> bytes:
+    """The chunks of a payload joined, also if its end is cut off; one that the archive has joined already stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(payload, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(parts)
+        if payload[end : end + 2] not in (b"\r\n", b"\r", b""):
+            return payload
+        parts.append(payload[size.end() : end])
+        at = end + 2
+    return b"".join(parts) if parts and b"\n" not in payload[at:] else payload
+
+
 def decoded(headers: dict[str, str], payload: bytes) -> str:
     """The payload as text, by its encoding and character set (UTF-8 if unknown)."""
+    if headers.get("transfer-encoding", "").lower().endswith("chunked"):
+        payload = without_chunks(payload)
     if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
         try:
             payload = zlib.decompressobj(47).decompress(payload)
