@@ -15,7 +15,7 @@ from voltaic.llm.word_ids import WordIds
 
 
 def texts() -> list[str | None]:
-    odd = ["a\x1cb c\x85d e f g", "x<|endoftext|>y <|startoftext|> z<|", "ΑΣ ΑΣ. İx ́a é '́s don't it'S 12ab", "﻿z ǅ ŉ ß ẞ", "\t\n ", "don't.stop!!! 3.14 …", "word " * 9000]
+    odd = ["a\x1cb c\x85d e f g", "x<|endoftext|>y <|startoftext|> z<|", "A.B <|ENDOFTEXT|> c.,d E. é. it's. I\u0307. a.\u0308 O'S! 5.a", "<|endoftext|> A.B", "ΑΣ ΑΣ. İx ́a é '́s don't it'S 12ab", "﻿z ǅ ŉ ß ẞ", "\t\n ", "don't.stop!!! 3.14 …", "word " * 9000]
     return [r[1] for r in documents()] + odd
 
 
@@ -95,6 +95,6 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(word_ids, "REMEMBERED", 5)
     encoder = WordIds(open(packing.default_tokenizer(), encoding="utf-8").read())
     for text in ("a b c d", "a b e f g", "a h", "a b c d e f g h i j k"):
-        ids, sizes = encoder.encode(pa.array([text, None, text]))
+        ids, sizes = encoder.encode(pa.array(["left out", text, None, text])[1:])
         alone = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == alone * 2 and sizes.tolist() == [len(alone), 0, len(alone)]

@@ -29,7 +29,7 @@ from voltaic.llm.words import pieces as pieces_of
 #: Tokens of a sequence, and the id that ends each document.
 CAPACITY, END = 4096, 1
 #: Bytes of text that are encoded together.
-ENCODED = 8 << 20
+ENCODED = 4 << 20
 #: Lengths that one knapsack chooses from, drawn by how much of each is left.
 CHOICE = 64
 #: How strongly weights fall with the part of a length that has a place: in the draw, and in the price.

@@ -23,6 +23,9 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(model)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.any_case = '"Lowercase"' in model
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.marks = "".join(m for m in ".,;:!?" if len(cut(f"a{m}")) == 2)
 
     def alone(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -42,11 +45,23 @@ class WordIds:
             cuts = 4 * np.searchsorted(starts, np.cumsum([len(w) + 1 for w in part]))
             self.known.update((w, ids[a:b]) for w, a, b in zip(part, [0, *cuts.tolist()], cuts.tolist(), strict=False))
 
+    def alike(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids and fewer different words: in lower case and with marks apart from letters, where the tokenizer does both."""
+        same = pc.ascii_lower(texts) if self.any_case else texts
+        special = [pc.match_substring(same, a, ignore_case=True) for a in self.added]
+        if self.marks:
+            same = pc.replace_substring_regex(same, f"([A-Za-z])([{self.marks}])", r"\1 \2")
+        for found in special:
+            same = pc.if_else(found, texts, same)
+        return same
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has (none for null)."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))  # Arrow's ascii_lower is wrong on slices
+        words = pc.ascii_split_whitespace(self.alike(texts))
         flat = words.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
+        joined = pa.ListArray.from_arrays(pa.array([0, len(flat.dictionary)], pa.int32()), flat.dictionary.cast(pa.string()))
+        distinct = pc.binary_join(joined, " ")[0].as_py().split(" ") if len(flat.dictionary) else []
         new = [w for w in distinct if w and w not in self.known]
         if new:
             if len(self.known) + len(new) > REMEMBERED:
