@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from odd_rows import SCHEMA, documents
 
+from voltaic.llm import near_copies as near
 from voltaic.llm.components import connected
 from voltaic.llm.exact_copies import group_copies
 from voltaic.llm.near_copies import group_near_copies
@@ -84,3 +85,13 @@ def test_repeated_passages(spark):
 @pytest.mark.parametrize("operator", [group_copies, group_near_copies, remove_repeats])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_sets_are_compared_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 6000)
+    shared = list(range(1000, 1900))
+    rows = [(i, 1000, shared[: 860 + i] + [5000 + i * 100 + k for k in range(140 - i)]) for i in range(30)]
+    rows.append((99, 1000, list(range(20_000, 21_000))))
+    links = near.common_links(spark.createDataFrame(rows, "doc_id long, n_shingles long, common array<long>"), 75)
+    roots = {r["node"]: r["root"] for r in near.connected(links).collect()}
+    assert [roots.get(i) for i in range(30)] == [0] * 30 and 99 not in roots

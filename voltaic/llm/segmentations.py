@@ -26,7 +26,7 @@ SPACE, SPACE_SIGN = 0x20, 0x2581
 #: Stands for a space sign that the text itself contains; it is no piece, so it goes by bytes.
 OWN_SIGN = 0x110000
 #: Text bytes whose distinct words are solved together.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: A subtree whose log-probability is this low can't change a perturbed score in double precision.
 NEGLIGIBLE = -45.0
 
@@ -229,6 +229,7 @@ def sample(vocabulary: Vocabulary, samples: int, seed: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(order, pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))), pa.array(log_p), pa.array(inclusion)],
                 ["doc_id", "sample", "ids", "log_p", "log_inclusion"])
+        pa.default_memory_pool().release_unused()  # the worker stays for later stages
 
     return run
 
