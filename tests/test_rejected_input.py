@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
+from voltaic.plans.facility import facility_power_parsed
+from voltaic.plans.host import gpu_energy_joules
 from voltaic.sources.facility_polls import parse_polls
 from voltaic.sources.scrapes import parse_scrapes
 from voltaic.sources.series_export import parse_export_lines
 from voltaic.sources.server_maps import parse_server_maps
 from voltaic.sources.sinks import write_batches
+from voltaic.streaming.series_state import _combine_value
 
 NOW = dt.datetime(2026, 3, 16, 12)
 
@@ -49,3 +54,22 @@ def test_second_delivery_keeps_the_first(spark, tmp_path):
     for delivery in (batch(("f1", 1, "a")), batch(("f2", 1, "b")), batch(("f2", 1, "b"))):
         write_batches(delivery, str(tmp_path / "store"), "facility")
     assert sorted((r["bucket"], r["value"]) for r in spark.read.text(str(tmp_path / "store")).collect()) == [("f1", "a"), ("f2", "b")]
+
+
+def test_clocks_in_the_wrong_unit_stop_nothing(spark, tmp_path):
+    clocks = ["1773619200", "1773619200000", "99999999999999999999", "1773619230"]
+    polls = [(i, "s", NOW + dt.timedelta(seconds=i), json.dumps({"result": [{"key_": "p_Office_Power", "lastclock": c, "lastvalue": "5"}]})) for i, c in enumerate(clocks)]
+    spark.createDataFrame(polls, "poll_id long, site_id string, polled_at timestamp, response string").write.parquet(str(tmp_path / "facility_polls.parquet"))
+    spark.createDataFrame([("s", "NL", "f", "p")], "site_id string, country_code string, facility_id string, item_prefix string").write.parquet(str(tmp_path / "sites.parquet"))
+    parsed = facility_power_parsed(spark, str(tmp_path))
+    assert sorted(r["ts_ns"] for r in parsed.rows.collect()) == [1773619200 * 10**9, 1773619230 * 10**9]
+    assert sorted(r["poll_id"] for r in parsed.rejects.collect()) == [1, 2]
+
+
+def test_absurd_readings_stop_nothing(spark, tmp_path):
+    gpu = "nvidia_smi,index={},server_id=s,uuid=u{} power_draw={} {}"
+    lines = [gpu.format(i, i, watts, t) for t in (0, 10**9) for i, watts in enumerate(("1e30", "2.5", "0.5"))]
+    rows = [(i, "a", NOW, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "offset long, agent string, received_at timestamp, line string").write.parquet(str(tmp_path / "agent_lines.parquet"))
+    assert [r["gpu_energy_consumption_joules"] for r in gpu_energy_joules(spark, str(tmp_path)).collect()] == [pytest.approx(1e30)]
+    assert _combine_value({"0": 1e30, "1": 2.5}, "sum") == 1e30

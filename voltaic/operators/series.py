@@ -133,3 +133,22 @@ def running_max_before(df: DataFrame, keys: Sequence, order: Sequence[Column], v
     d = d.join(summary, (F.col(SERIES) == F.col("_s2")) & (F.col(BUCKET) == F.col("_b2")), "left")
     d = d.withColumn(out, F.greatest(F.col("_in"), F.col("_before")))
     return d.drop("_in", "_before", "_s2", "_b2", SERIES, BUCKET)
+
+
+def running_total(df: DataFrame, keys: Sequence, step: str, out: str, ts: str = "ts_ns",
+                  bucket_ns: int = NS_PER_DAY) -> DataFrame:
+    """Sum of ``step`` over all points of the series up to each point.
+
+    Steps must not be negative, and a series has one row per time. Each
+    bucket adds up its own steps; one row per series and bucket carries what
+    earlier buckets reached, so no task holds a whole series. The carried sum
+    is the last total of the bucket before, so totals never fall.
+    """
+    d = _ensure_series(df, keys, ts, bucket_ns)
+    w = Window.partitionBy(SERIES, BUCKET).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_own", F.sum(step).over(w))
+    ws = Window.partitionBy(SERIES).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = d.groupBy(SERIES, BUCKET).agg(F.max("_own").alias("_reached")).select(
+        F.col(SERIES).alias("_s2"), F.col(BUCKET).alias("_b2"), F.coalesce(F.sum("_reached").over(ws), F.lit(0.0)).alias("_before"))
+    d = d.join(carried, (F.col(SERIES) == F.col("_s2")) & (F.col(BUCKET) == F.col("_b2")))
+    return d.withColumn(out, F.col("_before") + F.col("_own")).drop("_own", "_before", "_s2", "_b2", SERIES, BUCKET)

@@ -36,6 +36,11 @@ def _with_item(items: DataFrame, sites: DataFrame, suffixes) -> DataFrame:
     return joined.withColumn("item", item).filter(F.col("item").isin(list(suffixes)))
 
 
+def clock_ns():
+    """An item's clock in epoch ns; NULL for clocks beyond the year 2262, such as those in ms."""
+    return F.try_multiply(F.col("clock"), F.lit(NS_PER_S))
+
+
 def facility_power_parsed(spark: SparkSession, root: str) -> Parsed:
     """Nine facility fields from polled items, skipping readings whose clock
     equals the last emitted clock of that site and field.
@@ -47,13 +52,15 @@ def facility_power_parsed(spark: SparkSession, root: str) -> Parsed:
     parsed = load_facility_items_parsed(spark, root)
     items = _with_item(parsed.rows, read_table(spark, root, "sites"), FACILITY_ITEMS)
     items = items.withColumn("field", map_names(F.col("item"), FACILITY_ITEMS)) \
-                 .withColumn("poll_ns", ts_to_ns("polled_at"))
-    linked = link_series(items, ["site_id", "field"], ts="poll_ns", carry=["clock"],
+                 .withColumn("poll_ns", ts_to_ns("polled_at")).withColumn("ts_ns", clock_ns())
+    beyond = items.filter(F.col("ts_ns").isNull()).select(
+        "poll_id", "key", F.lit("clock is out of range").alias("reason"), F.col("clock").cast("string").alias("raw"))
+    linked = link_series(items.filter(F.col("ts_ns").isNotNull()), ["site_id", "field"], ts="poll_ns", carry=["clock"],
                          prefer=[F.col("poll_id").asc()], dedupe=False)
     emitted = linked.filter(F.col("prev_clock").isNull() | (F.col("prev_clock") != F.col("clock")))
     rows = emitted.select("poll_id", "site_id", "facility_id", "country_code", "field",
-                          (F.col("clock") * F.lit(NS_PER_S)).alias("ts_ns"), "value")
-    return Parsed(rows, parsed.rejects)
+                          "ts_ns", "value")
+    return Parsed(rows, parsed.rejects.unionByName(beyond))
 
 
 def facility_power(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,16 @@ PERCENT = 0.01
 # gives 1,000 times the true joules; kept for comparison with stored history.
 COMPAT_JOULES_PER_WATT_HOUR = 3_600_000
 SECONDS_PER_HOUR = 3_600
+# Sums of 10^11 values below this fit into DECIMAL(38,12).
+DECIMAL_LIMIT = 1e15
+
+
+def parsed_points(spark: SparkSession, root: str, measurements: Sequence[str] | None = None) -> DataFrame:
+    """All agent points that parse, with or without ``server_id``."""
+    lines = read_table(spark, root, "agent_lines")
+    if measurements is not None:
+        lines = lines.filter(measurement_prefilter(F.col("line"), measurements))
+    return parse_lines(spread(lines)).rows
 
 
 def agent_points(spark: SparkSession, root: str, measurements: Sequence[str] | None = None,
@@ -44,10 +54,7 @@ def agent_points(spark: SparkSession, root: str, measurements: Sequence[str] | N
     """
     if points is not None:
         return points if measurements is None else points.filter(F.col("measurement").isin(list(measurements)))
-    lines = read_table(spark, root, "agent_lines")
-    if measurements is not None:
-        lines = lines.filter(measurement_prefilter(F.col("line"), measurements))
-    points = parse_lines(spread(lines)).rows
+    points = parsed_points(spark, root, measurements)
     return points.withColumn("server_id", F.col("tags")["server_id"]).filter(F.col("server_id").isNotNull())
 
 
@@ -187,8 +194,15 @@ def server_energy_joules_compat(spark: SparkSession, root: str, points: DataFram
 
 
 def exact_sum(col):
-    """Sum of doubles through DECIMAL, so the result does not depend on row order."""
-    return F.sum(F.col(col).cast("decimal(38,12)")).cast("double")
+    """Sum of doubles through DECIMAL, so the result does not depend on row order.
+
+    Values that no working device reports don't fit there and are added as doubles.
+    """
+    value = F.col(col)
+    usual = F.abs(value) < F.lit(DECIMAL_LIMIT)
+    added = F.sum(F.when(usual, value).cast("decimal(38,12)")).cast("double")
+    absurd = F.sum(F.when(~usual, value))
+    return F.when(absurd.isNull(), added).otherwise(F.coalesce(added, F.lit(0.0)) + absurd)
 
 
 def gpu_totals(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:

@@ -33,15 +33,14 @@ def parse_polls(polls: DataFrame) -> Parsed:
     items = decoded.select("poll_id", "site_id", "polled_at", F.explode(last_per_key(F.col("_result"))).alias("it"))
     key_ok = F.col("it.key_").isNotNull()
     value_ok = F.coalesce(F.col("it.lastvalue").rlike(DECIMAL), F.lit(False))
-    clock_ok = F.coalesce(F.col("it.lastclock").rlike(INTEGER), F.lit(False))
+    clock = F.when(F.col("it.lastclock").rlike(INTEGER), F.col("it.lastclock").try_cast("bigint"))
+    clock_ok = clock.isNotNull()
     rows = items.filter(key_ok & value_ok & clock_ok).select(
         "poll_id", "site_id", "polled_at", F.col("it.key_").alias("key"),
-        F.col("it.lastclock").try_cast("bigint").alias("clock"),
-        F.col("it.lastvalue").try_cast("double").alias("value"),
-    ).filter(F.col("clock").isNotNull())
+        clock.alias("clock"), F.col("it.lastvalue").try_cast("double").alias("value"))
     bad_items = items.filter(~(key_ok & value_ok & clock_ok)).select(
         "poll_id", F.col("it.key_").alias("key"),
-        F.when(~key_ok, F.lit("item without key")).when(~value_ok, F.lit("value is not a decimal number")).otherwise(F.lit("clock is not an integer")).alias("reason"),
+        F.when(~key_ok, F.lit("item without key")).when(~value_ok, F.lit("value is not a decimal number")).otherwise(F.lit("clock is not a 64-bit integer")).alias("reason"),
         F.col("it.lastvalue").alias("raw"))
     bad_polls = decoded.filter(F.col("_result").isNull()).select(
         "poll_id", F.lit(None).cast("string").alias("key"), F.lit("response without a result array").alias("reason"),

@@ -17,6 +17,7 @@ from voltaic.operators.enrich import attach_server_id, join_dimension
 from voltaic.operators.vocabulary import (CPU_EXPORT, DISK_BYTE_EXPORTS, DISK_OP_EXPORTS, FACILITY_ITEMS,
                                           GRID_FIELDS, NETWORK_EXPORTS, POWER_EXPORT, STREAM_KEYS, map_names)
 from voltaic.plans.containers import merge_labels, pod_id_of
+from voltaic.plans.facility import clock_ns
 from voltaic.plans.host import (CPU_DRAM_FIELD, CPU_PACKAGE_FIELD, DISK_FIELDS, DISK_NAMES, NET_FIELDS,
                                 POWER_SENSOR)
 from voltaic.plans.remote import XGE_DEVICE, key_columns, missing_key_label
@@ -126,7 +127,7 @@ def facility_power(polls: DataFrame, sites: DataFrame) -> DataFrame:
     suffix = F.expr("substring(key, length(item_prefix) + 2)")
     items = items.filter(F.col("key").startswith(F.concat(F.col("item_prefix"), F.lit("_"))) &
                          suffix.isin(list(FACILITY_ITEMS))).withColumn("field", suffix)
-    items = items.select("poll_id", "site_id", "polled_at", "field", "clock", "value")
+    items = items.filter(clock_ns().isNotNull()).select("poll_id", "site_id", "polled_at", "field", "clock", "value")
 
     def fn(key, pdfs, state):
         last = state.get[0] if state.exists else None

@@ -34,7 +34,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,11 +49,11 @@ MAX_GAP_S = 86_400
 SUPPRESS_NS = 600 * NS_PER_S
 IDLE_MS = 2 * 86_400_000
 FORGET_MS = 30 * 86_400_000
-_Q = Decimal("1e-12")
 
 
 def _exact_sum(values) -> float:
-    return float(sum(Decimal(repr(float(v))).quantize(_Q, rounding=ROUND_HALF_UP) for v in values))
+    """Sum that doesn't depend on the order of arrival and takes any reading."""
+    return float(sum(sorted(map(float, values))))
 
 
 def output_schema(keys: Sequence[str]) -> T.StructType:
