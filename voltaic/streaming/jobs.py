@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaic.functions.timeconv import ns_to_ts, utc_date
+from voltaic.functions.timeconv import NS_PER_HOUR, NS_PER_S, floor_div, floor_to, ns_to_ts, utc_date
+from voltaic.operators import user_function
+from voltaic.operators.dedupe import pick
 from voltaic.operators.enrich import attach_server_id, join_dimension
+from voltaic.operators.user_function import METER_SCHEMA, METER_STATE, apply_with_state
 from voltaic.operators.vocabulary import (CPU_EXPORT, DISK_BYTE_EXPORTS, DISK_OP_EXPORTS, FACILITY_ITEMS,
                                           GRID_FIELDS, NETWORK_EXPORTS, POWER_EXPORT, STREAM_KEYS, map_names)
 from voltaic.plans.containers import merge_labels, pod_id_of
 from voltaic.plans.facility import clock_ns
 from voltaic.plans.host import (CPU_DRAM_FIELD, CPU_PACKAGE_FIELD, DISK_FIELDS, DISK_NAMES, NET_FIELDS,
-                                POWER_SENSOR)
+                                POWER_SENSOR, exact_sum)
 from voltaic.plans.remote import XGE_DEVICE, key_columns, missing_key_label
 from voltaic.session import ship_code
 from voltaic.sources.facility_polls import parse_polls
@@ -28,6 +31,7 @@ from voltaic.sources.line_protocol import parse_lines
 from voltaic.sources.listings import pod_mentions
 from voltaic.sources.scrapes import parse_scrapes
 from voltaic.sources.series_export import parse_export_lines, series_entries
+from voltaic.streaming.revisions import revise
 from voltaic.streaming.series_state import ordered_series
 
 
@@ -62,6 +66,39 @@ def server_energy_joules(agent_lines: DataFrame) -> DataFrame:
     return ordered_series(s, ["server_id"], "joules", ["offset"], "received_at")
 
 
+def energy_meter(agent_lines: DataFrame) -> DataFrame:
+    """A running energy meter per server, in arrival order; also takes a stored table."""
+    p = stream_points(agent_lines, ["ipmi_sensor"]).filter(F.col("tags")["name"] == POWER_SENSOR)
+    s = _fields(p, ["value"]).select("server_id", "ts_ns", "value", "offset")
+    return apply_with_state(s, ["server_id"], user_function.energy_meter, METER_SCHEMA, METER_STATE, ["offset"], max_gap_s=86_400)
+
+
+def facility_readings(agent_lines: DataFrame) -> DataFrame:
+    """Power-meter readings with their facility, ready for ``revise_facility_load``."""
+    p = stream_points(agent_lines, ["ipmi_sensor"]).filter(F.col("tags")["name"] == POWER_SENSOR)
+    readings = p.select(F.col("tags")["facility_id"].alias("facility_id"), "server_id", "ts_ns", "offset", F.col("fields")["value"].alias("watts"))
+    return readings.filter("facility_id is not null and watts is not null")
+
+
+def load_by_minute(readings: DataFrame) -> DataFrame:
+    """Power per facility and minute: each server's mean reading, summed."""
+    servers = readings.groupBy("facility_id", floor_to("ts_ns", 60 * NS_PER_S).alias("ts_ns"), "server_id").agg(
+        (exact_sum("watts") / F.count(F.lit(1))).alias("mean_watts"))
+    minutes = servers.groupBy("facility_id", "ts_ns").agg(F.count(F.lit(1)).alias("servers"), exact_sum("mean_watts").alias("watts"))
+    return minutes.select("facility_id", "ts_ns", ns_to_ts("ts_ns").alias("minute"), "servers", "watts")
+
+
+def revise_facility_load(readings: DataFrame, batch_id: int, target: str) -> None:
+    """Add a batch of readings to the load table below ``target``, however late they are.
+
+    Only the hours that the batch touches are read and written; of readings
+    of one server and time the first to land counts. Read the table with
+    ``revisions.read_revised``.
+    """
+    first = lambda rows: pick(rows, ["server_id", "ts_ns"], F.col("offset"), ["facility_id", "offset", "watts"]).select(rows.columns)
+    revise(readings, batch_id, target, floor_div("ts_ns", NS_PER_HOUR), first, load_by_minute)
+
+
 def gpu_energy_joules(agent_lines: DataFrame) -> DataFrame:
     """Summed GPU power times the gap to the next time, as lines arrive."""
     p = stream_points(agent_lines, ["nvidia_smi"])
