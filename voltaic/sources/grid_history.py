@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.timeconv import NS_PER_S
@@ -13,6 +13,11 @@ GRID_SCHEMA = ("struct<zone:string,history:array<struct<zone:string,datetime:str
                "carbonIntensity:double,renewablePercentage:double,isEstimated:boolean>>>")
 
 
+def entry_time(text: Column) -> Column:
+    """An ISO 8601 time, with or without seconds (which Spark's cast wants); NULL for other text."""
+    return F.regexp_replace(text, r"(T[0-9]{2}:[0-9]{2})(?=Z|[+-]|$)", "$1:00").try_cast("timestamp")
+
+
 def parse_grid(responses: DataFrame) -> Parsed:
     """``response_id, site_id, data_type, polled_at, zone, ts_ns, value, is_estimated``.
 
@@ -23,7 +28,7 @@ def parse_grid(responses: DataFrame) -> Parsed:
     j = F.from_json("body", GRID_SCHEMA)
     decoded = responses.withColumn("_h", j["history"])
     entries = decoded.select("response_id", "site_id", "data_type", "polled_at", F.explode("_h").alias("e"))
-    ts = F.col("e.datetime").try_cast("timestamp")
+    ts = entry_time(F.col("e.datetime"))
     value = F.lit(None).cast("double")
     for data_type, (key, _field) in GRID_FIELDS.items():
         value = F.when(F.col("data_type") == data_type, F.col("e")[key]).otherwise(value)

@@ -29,13 +29,16 @@ def current_maps(server_maps: DataFrame) -> DataFrame:
     return server_maps.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def is_flat(body: str):
+    """Whether a text is a JSON object whose every member is a string pair."""
+    flat = F.regexp_replace(body, PAIR, "").rlike(r"^\s*\{[\s,]*\}\s*$")
+    return F.coalesce(F.json_object_keys(body).isNotNull() & flat, F.lit(False))
+
+
 def parse_server_maps(server_maps: DataFrame) -> Parsed:
     """``site_id, instance, server_id, published_at`` from the current maps."""
     cur = current_maps(server_maps)
-    # A valid map is a JSON object whose every member is a string pair.
-    keys = F.json_object_keys("body")
-    flat = F.regexp_replace("body", PAIR, "").rlike(r"^\s*\{[\s,]*\}\s*$")
-    ok = F.coalesce(keys.isNotNull() & flat, F.lit(False))
+    ok = is_flat("body")
     good = cur.filter(ok).select(
         "site_id", "map_id", "published_at",
         F.posexplode(F.arrays_zip(F.regexp_extract_all("body", F.lit(PAIR), 1).alias("k"),
