@@ -26,7 +26,7 @@ SPACE, SPACE_SIGN = 0x20, 0x2581
 #: Stands for a space sign that the text itself contains; it is no piece, so it goes by bytes.
 OWN_SIGN = 0x110000
 #: Text bytes whose distinct words are solved together.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 #: A subtree whose log-probability is this low can't change a perturbed score in double precision.
 NEGLIGIBLE = -45.0
 
