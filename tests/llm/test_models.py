@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
+import re
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -49,6 +52,64 @@ def test_personal_data_by_pattern_and_by_field():
     assert personal_data.added_spans(["in 2019 there were 12 dogs", ""], [[], []], field) == [[], []]
 
 
+#: Made up for this test; none of these sentences is in the training table.
+HELD_OUT = """\
+you can call her on {phone (646) 555-0173} after lunch
+my new mobile is {phone 0176 555 0128}, please save it
+fax {phone 020 7946 0991} if the line is busy
+text me: {phone 555-0149}
+the office phone {phone 312-555-0107} was off
+please write to {email tom [at] firm [dot] com} by Friday
+her mail {email ann.lee(at)school.org} works again
+email {email joe at shop dot net} with questions
+we send it to {email root@localhost} each night
+the card {card 4111.1111.1111.1111} has expired
+host {ip 192[.]168[.]0[.]44} did not answer
+the town had 4500 people in 1871 and 12000 in 1910
+she met him at the market and they looked at the dot in the sky
+chapter 12 begins on page 310
+version 3.2.1 was released on 2021-04-17
+it sold for 1,250,000 at an auction in May 2004
+the match ended 3-2 after 120 minutes
+they ordered 24 chairs and 6 tables for 980.50
+we drove 350 km in 4 hours
+no numbers here, only words and a few commas, nothing else
+"""
+
+
+def test_the_field_on_sentences_it_has_not_seen():
+    field = personal_data.train(personal_data.parse_examples(personal_data.EXAMPLES))
+    wanted, found = set(), set()
+    for i, line in enumerate(HELD_OUT.splitlines()):
+        assert line not in personal_data.EXAMPLES
+        text = re.sub(r"\{\w+ ([^}]*)\}", r"\1", line)
+        wanted |= {(i, kind, inner) for kind, inner in re.findall(r"\{(\w+) ([^}]*)\}", line)}
+        found |= {(i, personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.added_spans([text], [[]], field)[0]}
+    assert len(wanted & found) >= 0.8 * len(wanted) and len(wanted & found) >= 0.9 * len(found), (wanted - found, found - wanted)
+
+
+def test_open_runs_give_the_labels_of_whole_texts():
+    field = personal_data.train(personal_data.parse_examples(personal_data.EXAMPLES))
+    texts = [re.sub(r"\{\w+ ([^}]*)\}", r"\1", HELD_OUT).replace("\n", " "), "", "é 555-0199 " + "plain words " * 50 + "call (212) 555-0175", "one"]
+    whole = personal_data.decode(field, [t.split() or ["-"] for t in texts])
+    spans = personal_data.added_spans(texts, [[]] * len(texts), field)
+    for text, labels, found in zip(texts, whole, spans, strict=True):
+        words = [m.span() for m in re.finditer(r"\S+", text)]
+        runs = [list(g) for label, g in itertools.groupby(range(len(words)), labels.__getitem__) if label]
+        expected = [(int(labels[r[0]]) - 1, words[r[0]][0], text[words[r[0]][0] : words[r[-1]][1]].rstrip(".,;:!?")) for r in runs]
+        assert found == [(k, a, a + len(t)) for k, a, t in expected if personal_data.is_plausible(k, t)]
+
+
+def test_time_grows_with_the_text():
+    field = personal_data.train(personal_data.parse_examples(personal_data.EXAMPLES), steps=20)
+    took = []
+    for n in (20_000, 80_000):
+        text, begin = "12 word 7.5 and " * n, time.process_time()
+        personal_data.added_spans([text], [personal_data.usual_spans(text)], field)
+        took.append(time.process_time() - begin)
+    assert took[1] < 10 * took[0]
+
+
 def test_a_long_run_does_not_pad_the_others():
     field = personal_data.train(personal_data.parse_examples(personal_data.EXAMPLES), steps=20)
     runs = [["call", "(312)", "555-0111", "now"]] * 400 + [["12", "7.5"] * 5000] + [["in", "2019"]]
