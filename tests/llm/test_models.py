@@ -32,6 +32,8 @@ def test_toxicity_on_held_out_labels(spark, sf01):
     scores = {r["doc_id"]: r for r in toxicity.toxicity(spark, sf01).filter("held_out").collect()}
     labels = [(r["toxic"], scores[r["doc_id"]]["predicted"]) for r in spark.read.parquet(f"{sf01}/labels.parquet").collect() if r["doc_id"] in scores]
     assert sum(a == b for a, b in labels) >= 0.9 * len(labels)
+    caught = sum(a == b == 1 for a, b in labels)
+    assert caught >= 0.6 * sum(a for a, _ in labels) and caught >= 0.9 * sum(b for _, b in labels)
 
 
 def test_toxicity_without_labels_and_with_odd_rows(spark):

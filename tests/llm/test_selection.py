@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -76,6 +77,7 @@ def test_derivatives_refer_to_their_response(derived):
     assert "http-header-x-own: 7\r\n" in meta and "outlink: http://e.org/c?d=1\r\n" in meta and "title: A & B\r\n" in meta
     head, _, rest = bytes(text["record"]).partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: <urn:1>" in head and text["block_digest"].encode() in head
+    assert b"X-http-header-x-own: 7\r\n" in head and b"X-source-payload-digest: sha1:" in head
     assert rest == text["block"].encode() + b"\r\n\r\n" and f"Content-Length: {len(text['block'].encode())}".encode() in head
 
 
@@ -88,3 +90,16 @@ def test_chunked_responses_are_joined(packed):
     for payload in (chunks, data):  # some archives keep the header and join the chunks
         meta, text = derivatives.derive_one("<urn:1>", "http://e.org/", "", head + payload)
         assert text[6] == "One two three" and "title: A\r\n" in meta[6] and f"source-payload-digest: {derivatives.digest(payload)}" in meta[6]
+
+
+def test_pages_that_cannot_be_unpacked_give_metadata_only():
+    page = b"<title>A</title><p>One two</p>"
+    raw = zlib.compress(page)[2:-4]  # deflate without its header
+    for encoding, payload, kinds in (("gzip", gzip.compress(page), 2), ("deflate", zlib.compress(page), 2), ("deflate", raw, 2), ("br", b"\x8b\x07\x80abc", 1), ("gzip, br", page, 1), ("gzip", page, 1)):
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {encoding}\r\n\r\n".encode()
+        found = [*derivatives.derive_one("<urn:1>", "http://e.org/", "", head + payload)]
+        assert len(found) == kinds and f"http-header-content-encoding: {encoding}" in found[0][6] and all(r[6] == "One two" for r in found[1:])
+
+
+def test_no_responses_give_no_records(spark):
+    assert derivatives.derive(spark.createDataFrame([], "block int, record_id string, target_uri string, date string, message binary")).count() == 0

@@ -1,9 +1,10 @@
 """Derive metadata and plain-text records from the responses of a web archive.
 
 Each WARC response gives a metadata record (status, source headers, title and
-links) and, if it holds text, a conversion record. Both refer to the response
-by id, address and date, and carry digests of their own block and of the
-response's block and payload, so every derivative can be traced and checked.
+links) and, if it holds readable text, a conversion record. Both refer to the
+response by id, address and date, and carry its HTTP headers and digests of
+their own block and of the response's block and payload, so every derivative
+can be traced and checked.
 """
 
 from __future__ import annotations
@@ -67,15 +68,26 @@ def without_chunks(payload: bytes) -> bytes:
     return b"".join(parts) if parts and b"\n" not in payload[at:] else payload
 
 
-def decoded(headers: dict[str, str], payload: bytes) -> str:
-    """The payload as text, by its encoding and character set (UTF-8 if unknown)."""
+def unpacked(encoding: str, payload: bytes) -> bytes | None:
+    """The payload without its compression, as far as it goes if its end is cut off; None if it can't be read."""
+    if encoding in ("", "identity"):
+        return payload
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        for bits in (47, -15):  # with a zlib or gzip header, or without any
+            try:
+                return zlib.decompressobj(bits).decompress(payload)
+            except zlib.error:
+                continue
+    return None
+
+
+def decoded(headers: dict[str, str], payload: bytes) -> str | None:
+    """The payload as text, by its encoding and character set (UTF-8 if unknown); None if its compression is unknown or broken."""
     if headers.get("transfer-encoding", "").lower().endswith("chunked"):
         payload = without_chunks(payload)
-    if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        try:
-            payload = zlib.decompressobj(47).decompress(payload)
-        except zlib.error:
-            return ""
+    payload = unpacked(headers.get("content-encoding", "").lower(), payload)
+    if payload is None:
+        return None
     charset = CHARSET.search(headers.get("content-type", "")) or CHARSET.search(payload[:1024].decode("latin-1"))
     try:
         return payload.decode(charset[1] if charset else "utf-8", "replace")
@@ -89,7 +101,8 @@ def derive_one(record_id: str, target: str, date: str, message: bytes) -> Iterat
     by_name = {k.lower(): v for k, v in headers}
     kind = by_name.get("content-type", "").partition(";")[0].strip().lower()
     is_html, text = kind in ("text/html", "application/xhtml+xml", ""), None
-    fields = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in headers), ("source-block-digest", digest(message)), ("source-payload-digest", digest(payload))]
+    source = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in headers), ("source-block-digest", digest(message)), ("source-payload-digest", digest(payload))]
+    fields = [*source]
     if is_html or kind.startswith("text/"):
         text = decoded(by_name, payload)
     if is_html and text is not None:
@@ -112,6 +125,8 @@ def derive_one(record_id: str, target: str, date: str, message: bytes) -> Iterat
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {name}')}>"
         head = [("WARC-Type", name), ("WARC-Record-ID", own), ("WARC-Date", date), ("WARC-Target-URI", target), ("WARC-Refers-To", record_id), ("WARC-Refers-To-Target-URI", target),
                 ("WARC-Refers-To-Date", date), ("WARC-Block-Digest", digest(data)), ("Content-Type", content_type), ("Content-Length", str(len(data)))]
+        if name == "conversion":  # the metadata block has them already
+            head += [(f"X-{k}", v) for k, v in source]
         record = ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head) + "\r\n").encode() + data + b"\r\n\r\n"
         yield own, name, record_id, target, date, content_type, data.decode(), digest(data), record
 
@@ -123,8 +138,8 @@ def derive(responses: DataFrame) -> DataFrame:
     ``date`` (as in WARC-Date) and ``message``, the HTTP response in bytes;
     other columns are ignored. Returns rows of RECORD; ``record`` holds the
     whole record, ready to be written. Responses without id or message give
-    none; a null address or date is written as empty; an image and the like
-    gives metadata only. Repeated responses give repeated records with equal
+    none; a null address or date is written as empty; an image and the like,
+    and a page whose compression can't be undone, gives metadata only. Repeated responses give repeated records with equal
     ids.
     """
 
