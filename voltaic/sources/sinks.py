@@ -39,21 +39,22 @@ def to_points(df: DataFrame, measurement: str, tag_cols: Sequence[str], field_co
     """Rows in the common vocabulary as points of one ``measurement``.
 
     Each row becomes a point whose tags are ``tag_cols`` (NULLs left out)
-    plus ``extra_tags``, with the single field named by ``field_col``.
+    plus ``extra_tags``, with the single field named by ``field_col``. The
+    row's own columns stay, unless a column of the point has their name.
     """
     pairs = [F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in tag_cols]
     pairs += [F.struct(F.lit(k).alias("k"), F.lit(v).alias("v")) for k, v in (extra_tags or {}).items()]
     tags = F.map_from_entries(F.filter(F.array(*pairs), lambda p: p["v"].isNotNull())) if pairs \
         else F.create_map().cast("map<string,string>")
-    return df.select(F.lit(measurement).alias("measurement"), tags.alias("tags"),
-                     F.create_map(F.col(field_col), F.col(value_col).cast("double")).alias("fields"),
-                     F.create_map().cast("map<string,string>").alias("text_fields"),
-                     F.col(ts_col).alias("ts_ns"))
+    return df.withColumns({"measurement": F.lit(measurement), "tags": tags,
+                           "fields": F.create_map(F.col(field_col), F.col(value_col).cast("double")),
+                           "text_fields": F.create_map().cast("map<string,string>"),
+                           "ts_ns": F.col(ts_col)})
 
 
-def points_as_lines(points: DataFrame) -> DataFrame:
-    """``points`` (measurement, tags, fields, text_fields, ts_ns) as ``line`` text."""
-    return points.select(format_line(F.col("measurement"), F.col("tags"), F.col("fields"),
+def points_as_lines(points: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``points`` (measurement, tags, fields, text_fields, ts_ns) as ``line`` text, after the columns to ``keep``."""
+    return points.select(*keep, format_line(F.col("measurement"), F.col("tags"), F.col("fields"),
                                      F.col("text_fields"), F.col("ts_ns")).alias("line"))
 
 
