@@ -198,7 +198,7 @@ def exact_sum(col):
 
     Values that no working device reports don't fit there and are added as doubles.
     """
-    value = F.col(col)
+    value = F.col(col) if isinstance(col, str) else col
     usual = F.abs(value) < F.lit(DECIMAL_LIMIT)
     added = F.sum(F.when(usual, value).cast("decimal(38,12)")).cast("double")
     absurd = F.sum(F.when(~usual, value))
