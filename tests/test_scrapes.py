@@ -37,3 +37,10 @@ def test_page_samples_and_rejects(spark):
     assert rows[7].value == -math.inf
     rejects = {r.sample_no: r.reason for r in parsed.rejects.collect()}
     assert rejects == {5: "repeated label", 6: "not a sample line"}
+
+
+def test_types_are_read_once_per_page(spark):
+    pages = spark.createDataFrame([], "scrape_id long, agent string, scraped_at timestamp, body string")
+    plan = parse_scrapes(pages).rows._jdf.queryExecution().analyzed().toString()
+    per_line = plan[: plan.index("posexplode")]
+    assert "regexp_extract_all(body" not in per_line

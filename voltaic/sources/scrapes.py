@@ -49,10 +49,11 @@ def sample_lines(scrapes: DataFrame) -> DataFrame:
     samples = F.filter(lines, lambda x: (x != "") & ~x.startswith("#"))
     types = F.arrays_zip(F.regexp_extract_all("body", F.lit(TYPE_LINE), 1).alias("n"),
                          F.regexp_extract_all("body", F.lit(TYPE_LINE), 2).alias("t"))
-    return scrapes.select(
-        "scrape_id", "agent", "scraped_at", types.alias("_types"),
-        F.posexplode(samples).alias("_pos", "text"),
-    ).withColumn("sample_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+    # The types are read below the generator: next to it, they would be read
+    # from the whole page again for every line.
+    pages = scrapes.select("scrape_id", "agent", "scraped_at", types.alias("_types"), samples.alias("_samples"))
+    return pages.select("scrape_id", "agent", "scraped_at", "_types", F.posexplode("_samples").alias("_pos", "text")) \
+                .withColumn("sample_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
