@@ -31,6 +31,7 @@ from voltaic.sources.line_protocol import parse_lines
 from voltaic.sources.listings import pod_mentions
 from voltaic.sources.scrapes import parse_scrapes
 from voltaic.sources.series_export import parse_export_lines, series_entries
+from voltaic.streaming.first_copies import first_copies
 from voltaic.streaming.revisions import revise
 from voltaic.streaming.series_state import ordered_series
 
@@ -183,42 +184,26 @@ def facility_power(polls: DataFrame, sites: DataFrame) -> DataFrame:
                                                                      "NoTimeout")
 
 
-DEDUP_OUT = T.StructType([T.StructField("offset", T.LongType()), T.StructField("agent", T.StringType()),
-                          T.StructField("received_at", T.TimestampType()), T.StructField("line", T.StringType())])
-SEEN_STATE = T.StructType([T.StructField("last_received_us", T.LongType())])
 REPLAY_WINDOW_US = 24 * 3_600 * 1_000_000
+# An hour of one agent is kept in so many parts, in case its clock stands still.
+LINE_PARTS = 4
 
 
 def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "3650 days") -> DataFrame:
     """First copies of agent lines: a copy landing at most 24 hours after an
-    earlier copy of the same agent and text is a replay. State per (agent,
-    text) expires ``watermark_delay`` and one day after its last copy. Spark
-    drops lines that land further behind the newest than that delay, so
-    shorten it only where the landing times are known to be in order."""
-    ship_code()
+    earlier copy of the same agent and text is a replay. State is kept per
+    agent and hour of the lines' own times, and expires ``watermark_delay`` and
+    one day after its last line. Spark drops lines that land further behind the
+    newest than that delay, so shorten it only where the landing times are known
+    to be in order."""
     lines = agent_lines.filter((F.col("line") != "") & ~F.col("line").startswith("#"))
-    lines = lines.withColumn("landed_us", F.unix_micros("received_at")).withWatermark("received_at", watermark_delay)
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable")
-        keep = []
-        for r in rows.itertuples(index=False):
-            if last is None or int(r.landed_us) - last > REPLAY_WINDOW_US:
-                keep.append(True)
-            else:
-                keep.append(False)
-            last = int(r.landed_us) if last is None else max(last, int(r.landed_us))
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + REPLAY_WINDOW_US // 1000 + 1)
-        if any(keep):
-            yield rows.loc[keep, ["offset", "agent", "received_at", "line"]]
-
-    return lines.groupBy("agent", "line").applyInPandasWithState(fn, DEDUP_OUT, SEEN_STATE, "append",
-                                                                  "EventTimeTimeout")
+    lines = lines.withWatermark("received_at", watermark_delay)
+    # Copies have the same text, so any number taken from the text keeps them together.
+    own_time = F.substring_index("line", " ", -1).try_cast("bigint")
+    lines = lines.withColumn("_hour", F.coalesce(floor_div(own_time, NS_PER_HOUR), F.lit(0)))
+    lines = lines.withColumn("_part", F.pmod(F.xxhash64("line"), F.lit(LINE_PARTS)))
+    return first_copies(lines, ["agent", "_hour", "_part"], ["line"], "received_at", ["offset", "agent", "received_at", "line"],
+                        ["offset"], REPLAY_WINDOW_US)
 
 
 def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay: str = "3650 days"):
