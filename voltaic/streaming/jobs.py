@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaic.functions.timeconv import NS_PER_HOUR, NS_PER_S, floor_div, floor_to, ns_to_ts, utc_date
+from voltaic.functions.timeconv import NS_PER_DAY, NS_PER_HOUR, NS_PER_S, floor_div, floor_to, ns_to_ts, utc_date
 from voltaic.operators import user_function
 from voltaic.operators.dedupe import pick
 from voltaic.operators.enrich import attach_server_id, join_dimension
@@ -206,12 +206,16 @@ def dedup_agent_lines(agent_lines: DataFrame, watermark_delay: str = "3650 days"
                         ["offset"], REPLAY_WINDOW_US)
 
 
+# Files of one measurement and date that a micro-batch writes at most.
+FILES_PER_DATE = 4
+
+
 def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay: str = "3650 days"):
     """Keyed histories and rejects of arriving export samples.
 
     Identical samples (measurement, labels, time, value) are written once;
-    the de-duplication state of a sample is kept until the event-time
-    watermark is ``dedupe_delay`` past it. Spark drops samples that are
+    the samples seen of a series and day are kept until the event-time
+    watermark is ``dedupe_delay`` past them. Spark drops samples that are
     further behind the newest one of any series than that, so a shorter delay
     saves state only where the stores are known to send no older samples.
     """
@@ -221,11 +225,14 @@ def route_keyed_streams(export_lines: DataFrame, sites: DataFrame, dedupe_delay:
         "line_id", "pos", F.when(~known, F.lit("unknown measurement")).otherwise(F.lit("missing key label")).alias("reason"),
         "measurement", F.to_json("tags").alias("labels"))
     good = (s.filter(known & ~missing_key_label())
-             .withColumn("_labels", F.to_json(series_entries()))
-             .withColumn("event_time", ns_to_ts("ts_ns"))
-             .withWatermark("event_time", dedupe_delay)
-             .dropDuplicates(["measurement", "_labels", "ts_ns", "value", "event_time"]))
-    rows = good.select("measurement", *key_columns(), "value", "ts_ns", utc_date("ts_ns").alias("date"))
+             .select("measurement", *key_columns(), "value", "ts_ns", F.to_json(series_entries()).alias("_labels"),
+                     floor_to("ts_ns", NS_PER_DAY).alias("_day"), ns_to_ts("ts_ns").alias("event_time"))
+             .withWatermark("event_time", dedupe_delay))
+    rows = first_copies(good, ["measurement", "_labels", "_day"], ["ts_ns", "value"], "event_time",
+                        ["measurement", "instance", "cpu", "mode", "device", "value", "ts_ns"])
+    rows = rows.withColumn("date", utc_date("ts_ns"))
+    # A micro-batch writes a few files per measurement and date, not one from every task.
+    rows = rows.repartition("measurement", "date", F.pmod(F.xxhash64("instance"), F.lit(FILES_PER_DATE)))
     return rows, rejects
 
 
