@@ -266,28 +266,22 @@ def enrich_with_pods(scrapes: DataFrame, listings: DataFrame, agents: DataFrame)
     Works on static DataFrames; run it per micro-batch with the listings
     read afresh, so newly landed listings are seen. Returns (rows, rejects).
     """
-    s = parse_scrapes(scrapes.select("scrape_id", "agent", "scraped_at", "body"), agents,
-                      names=["container_cpu_usage_seconds_total"]).rows
+    s = parse_scrapes(scrapes, agents, names=["container_cpu_usage_seconds_total"], keep=["scraped_at"]).rows
     s = s.withColumn("id", F.col("tags")["id"]).withColumn("pod_id", pod_id_of())
-    s = s.join(scrapes.select("scrape_id", "scraped_at"), "scrape_id")
-    has_pod = s.filter(F.col("pod_id").isNotNull())
-    m = pod_mentions(listings).join(has_pod.select("pod_id").distinct(), "pod_id", "left_semi")
-    events = (has_pod.select("pod_id", F.col("scraped_at").alias("t"), F.lit(1).alias("kind"),
-                             F.lit(None).cast("long").alias("listing_id"), F.lit(None).cast("long").alias("pos"),
-                             F.lit(None).cast("map<string,string>").alias("pod_labels"), "scrape_id", "sample_no")
-              .unionByName(m.select("pod_id", F.col("listed_at").alias("t"), F.lit(0).alias("kind"), "listing_id",
-                                    F.col("pos").cast("long").alias("pos"), F.col("labels").alias("pod_labels"),
-                                    F.lit(None).cast("long").alias("scrape_id"),
-                                    F.lit(None).cast("int").alias("sample_no"))))
+    # Samples carry all their columns through the window, so the pages are not parsed again for a join.
+    sample = F.struct("scrape_id", "sample_no", "server_id", "value", "ts_ns", "tags")
+    events = (s.filter(F.col("pod_id").isNotNull())
+               .select("pod_id", F.col("scraped_at").alias("t"), F.lit(1).alias("kind"), sample.alias("sample"))
+               .unionByName(pod_mentions(listings).select("pod_id", F.col("listed_at").alias("t"), F.lit(0).alias("kind"), "listing_id", "pos",
+                                                          F.col("labels").alias("pod_labels")), allowMissingColumns=True))
     w = Window.partitionBy("pod_id").orderBy("t", "kind", "listing_id", "pos").rowsBetween(Window.unboundedPreceding, 0)
     asof = (events.withColumn("_labels", F.last("pod_labels", ignorenulls=True).over(w))
-                  .filter(F.col("kind") == 1).select("scrape_id", "sample_no", "_labels"))
-    joined = s.join(asof, ["scrape_id", "sample_no"], "left")
-    good = joined.filter(F.col("_labels").isNotNull()).select(
+                  .filter(F.col("kind") == 1).select("pod_id", "sample.*", "_labels"))
+    good = asof.filter(F.col("_labels").isNotNull()).select(
         "scrape_id", "sample_no", "server_id", "pod_id", "value", "ts_ns",
         merge_labels("tags", "_labels").alias("labels"))
-    reason = (F.when(F.col("id").isNull(), F.lit("no cgroup id"))
-               .when(F.col("pod_id").isNull(), F.lit("cgroup of no pod"))
-               .otherwise(F.lit("pod not listed by scrape time")))
-    rejects = joined.filter(F.col("_labels").isNull()).select("scrape_id", "sample_no", reason.alias("reason"))
+    no_pod = F.when(F.col("id").isNull(), F.lit("no cgroup id")).otherwise(F.lit("cgroup of no pod"))
+    rejects = (s.filter(F.col("pod_id").isNull()).select("scrape_id", "sample_no", no_pod.alias("reason"))
+                .unionByName(asof.filter(F.col("_labels").isNull()).select(
+                    "scrape_id", "sample_no", F.lit("pod not listed by scrape time").alias("reason"))))
     return good, rejects
