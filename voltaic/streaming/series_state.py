@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,6 +43,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
 from voltaic.functions.timeconv import NS_PER_DAY, NS_PER_S
+from voltaic.plans.host import DECIMAL_LIMIT
 from voltaic.session import ship_code
 
 STATE_SCHEMA = T.StructType([T.StructField("s", T.StringType())])
@@ -49,11 +51,21 @@ MAX_GAP_S = 86_400
 SUPPRESS_NS = 600 * NS_PER_S
 IDLE_MS = 2 * 86_400_000
 FORGET_MS = 30 * 86_400_000
+PLACES = Decimal("1e-12")
 
 
 def _exact_sum(values) -> float:
-    """Sum that doesn't depend on the order of arrival and takes any reading."""
-    return float(sum(sorted(map(float, values))))
+    """Sum that doesn't depend on the order of arrival and takes any reading.
+
+    As in the batch jobs, usual readings are added as decimals of 12 places.
+    """
+    values = sorted(map(float, values))
+    usual = [v for v in values if abs(v) < DECIMAL_LIMIT]
+    context = Context(prec=60, rounding=ROUND_HALF_UP)
+    total = Decimal(0)
+    for v in usual:
+        total = context.add(total, context.quantize(Decimal(repr(v)), PLACES))
+    return float(total) if len(usual) == len(values) else float(total) + sum(v for v in values if not abs(v) < DECIMAL_LIMIT)
 
 
 def output_schema(keys: Sequence[str]) -> T.StructType:
