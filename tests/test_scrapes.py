@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import re
 
 from voltaic.sources.scrapes import parse_scrapes
 
@@ -44,3 +45,20 @@ def test_types_are_read_once_per_page(spark):
     plan = parse_scrapes(pages).rows._jdf.queryExecution().analyzed().toString()
     per_line = plan[: plan.index("posexplode")]
     assert "regexp_extract_all(body" not in per_line
+
+
+def test_pages_are_cut_into_lines_once(spark):
+    scraped = datetime.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(7, "agent-1", scraped, PAGE)], "scrape_id long, agent string, scraped_at timestamp, body string")
+    plan = parse_scrapes(df).rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"split\((?:replace\()?body", plan)) == 1
+
+
+def test_line_ends_and_empty_pages(spark):
+    scraped = datetime.datetime(2024, 1, 1)
+    bodies = ["# TYPE a counter\r\na 1\r\n\r\nb 2\n", "", None, "# only a comment", "\r\na 3\r"]
+    df = spark.createDataFrame([(i, "agent-1", scraped, b) for i, b in enumerate(bodies)],
+                               "scrape_id long, agent string, scraped_at timestamp, body string")
+    rows = parse_scrapes(df).rows.select("scrape_id", "sample_no", "measurement", "field", "value").collect()
+    assert sorted(map(tuple, rows))[:2] == [(0, 1, "a", "counter", 1.0), (0, 2, "b", "value", 2.0)]
+    assert {r.scrape_id for r in rows} <= {0, 4}

@@ -45,15 +45,19 @@ def _number(text):
 
 def sample_lines(scrapes: DataFrame) -> DataFrame:
     """``scrape_id, agent, scraped_at, sample_no, text, field_types`` per sample line."""
-    lines = F.split(F.col("body"), r"\r?\n")
-    samples = F.filter(lines, lambda x: (x != "") & ~x.startswith("#"))
-    types = F.arrays_zip(F.regexp_extract_all("body", F.lit(TYPE_LINE), 1).alias("n"),
-                         F.regexp_extract_all("body", F.lit(TYPE_LINE), 2).alias("t"))
+    lines = F.split(F.replace(F.col("body"), F.lit("\r\n"), F.lit("\n")), "\n")
+    samples = F.filter("_lines", lambda x: (x != "") & ~x.startswith("#"))
+    comments = F.array_join(F.filter("_lines", lambda x: x.contains("TYPE")), "\n")
+    types = F.arrays_zip(F.regexp_extract_all("_comments", F.lit(TYPE_LINE), 1).alias("n"),
+                         F.regexp_extract_all("_comments", F.lit(TYPE_LINE), 2).alias("t"))
     # The types are read below the generator: next to it, they would be read
-    # from the whole page again for every line.
-    pages = scrapes.select("scrape_id", "agent", "scraped_at", types.alias("_types"), samples.alias("_samples"))
-    return pages.select("scrape_id", "agent", "scraped_at", "_types", F.posexplode("_samples").alias("_pos", "text")) \
-                .withColumn("sample_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+    # from the whole page again for every line. The outer generator keeps Spark
+    # from cutting each page into lines once more, only to skip empty pages.
+    page = ["scrape_id", "agent", "scraped_at"]
+    pages = (scrapes.select(*page, lines.alias("_lines")).select(*page, samples.alias("_samples"), comments.alias("_comments"))
+             .select(*page, types.alias("_types"), "_samples"))
+    return pages.select(*page, "_types", F.posexplode_outer("_samples").alias("_pos", "text")) \
+                .filter(F.col("text").isNotNull()).withColumn("sample_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
@@ -80,15 +84,16 @@ def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
     good = good.select("*", text.rlike(SAMPLE).alias("_ok"))
     name = F.regexp_extract(text, "^" + NAME, 0)
     has_labels = F.substring(text, F.length(name) + 1, 1) == "{"
-    label_part = F.when(has_labels, F.regexp_extract(text, r"^[^{]*\{(.*)\}", 1)).otherwise(F.lit(""))
+    # Only labels have quotes, so pairs are found without cutting out the braces.
+    after_name = F.substring(text, F.length(name) + 1, F.length(text))
     tail = F.when(has_labels, F.substring_index(text, "}", -1)) \
-        .otherwise(F.substring(text, F.length(name) + 1, F.length(text)))
+        .otherwise(after_name)
     words = F.split(F.trim(tail), r"[ \t]+")
     staged = good.select(
         "scrape_id", "sample_no", "agent", "scraped_at", "_types", "text", "_ok",
         name.alias("measurement"),
-        F.regexp_extract_all(label_part, F.lit(LABEL_PAIR), 1).alias("_keys"),
-        F.regexp_extract_all(label_part, F.lit(LABEL_PAIR), 2).alias("_vals"),
+        F.regexp_extract_all(after_name, F.lit(LABEL_PAIR), 1).alias("_keys"),
+        F.regexp_extract_all(after_name, F.lit(LABEL_PAIR), 2).alias("_vals"),
         F.get(words, 0).alias("_value"),
         F.get(words, 1).alias("_ts"),
     )
@@ -97,8 +102,7 @@ def parse_scrapes(scrapes: DataFrame, agents: DataFrame | None = None,
                   F.transform("_vals", unescape_label)).otherwise(F.col("_vals"))
     distinct_keys = F.size(F.array_distinct(keys)) == F.size(keys)
     type_of = F.get(F.filter(F.col("_types"), lambda x: x["n"] == F.col("measurement")), 0)["t"]
-    field = F.when(type_of == "counter", F.lit("counter")).when(type_of == "gauge", F.lit("gauge")) \
-        .otherwise(F.lit("value"))
+    field = F.coalesce(F.nullif(F.regexp_extract(type_of, "^(counter|gauge)$", 1), F.lit("")), F.lit("value"))
     ts_ms = F.col("_ts")
     stamped = F.try_multiply(ts_ms.try_cast("bigint"), F.lit(NS_PER_MS))
     time_ok = ts_ms.isNull() | stamped.isNotNull()
