@@ -12,7 +12,7 @@ from voltaic.operators.suppress import suppress_unchanged
 from voltaic.sources.listings import pod_labels
 from voltaic.sources.parsed import Parsed
 from voltaic.sources.scrapes import parse_scrapes
-from voltaic.sources.spread import spread
+from voltaic.sources.spread import PAGES_PER_TASK, spread
 from voltaic.sources.tables import read_table
 
 CPU_COUNTER = "container_cpu_usage_seconds_total"
@@ -22,7 +22,7 @@ SUPPRESS_INTERVAL_S = 600
 
 
 def load_metric_scrapes_parsed(spark: SparkSession, root: str) -> Parsed:
-    scrapes = spread(read_table(spark, root, "metric_scrapes"))
+    scrapes = spread(read_table(spark, root, "metric_scrapes"), PAGES_PER_TASK)
     return parse_scrapes(scrapes, read_table(spark, root, "agents"))
 
 
@@ -38,7 +38,7 @@ def load_pod_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def cpu_counter_samples(spark: SparkSession, root: str) -> DataFrame:
     """Container CPU-second counter samples with series columns ``id`` and ``cpu``."""
-    scrapes = spread(read_table(spark, root, "metric_scrapes"))
+    scrapes = spread(read_table(spark, root, "metric_scrapes"), PAGES_PER_TASK)
     rows = parse_scrapes(scrapes, read_table(spark, root, "agents"), names=[CPU_COUNTER]).rows
     return rows.withColumn("id", F.col("tags")["id"]).withColumn("cpu", F.col("tags")["cpu"])
 

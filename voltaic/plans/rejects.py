@@ -19,7 +19,7 @@ from voltaic.sources.line_protocol import parse_lines
 from voltaic.sources.scrapes import parse_scrapes
 from voltaic.sources.series_export import parse_export_lines
 from voltaic.sources.server_maps import is_flat
-from voltaic.sources.spread import spread
+from voltaic.sources.spread import EXPORTS_PER_TASK, PAGES_PER_TASK, spread
 from voltaic.sources.tables import read_table
 
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}:?[0-9]{2}.*)?$"
@@ -70,8 +70,8 @@ def collect_rejects(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         as_rejects(parse_lines(lines).rejects, "agent_lines", "offset", "line"),
         as_rejects(blank, "agent_lines", "offset", "line"),
-        as_rejects(parse_export_lines(spread(table("export_lines")), table("sites")).rejects, "export_lines", "line_id", "line"),
-        as_rejects(parse_scrapes(spread(table("metric_scrapes"))).rejects, "metric_scrapes", "scrape_id", "text", "sample_no"),
+        as_rejects(parse_export_lines(spread(table("export_lines"), EXPORTS_PER_TASK), table("sites")).rejects, "export_lines", "line_id", "line"),
+        as_rejects(parse_scrapes(spread(table("metric_scrapes"), PAGES_PER_TASK)).rejects, "metric_scrapes", "scrape_id", "text", "sample_no"),
         as_rejects(maps, "server_maps", "map_id", "body"),
         array_rejects(table("container_listings"), "container_listings", "listing_id", "body", "containers"),
         array_rejects(table("facility_polls"), "facility_polls", "poll_id", "response", "result", item_fault()),

@@ -18,7 +18,7 @@ from voltaic.sources.parsed import Parsed
 from voltaic.sources.scrapes import parse_scrapes
 from voltaic.sources.series_export import parse_export_lines
 from voltaic.sources.server_maps import parse_server_maps
-from voltaic.sources.spread import spread
+from voltaic.sources.spread import EXPORTS_PER_TASK, PAGES_PER_TASK, spread
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
@@ -33,13 +33,13 @@ def read_line_protocol(spark: SparkSession, path: str, measurements=None) -> Par
 def read_series_export(spark: SparkSession, path: str, sites_path: str, measurements=None,
                        first_only: bool = False) -> Parsed:
     """Export lines to UTC samples; ``sites_path`` gives each site's store time zone."""
-    return parse_export_lines(spread(_table(spark, path)), _table(spark, sites_path), measurements, first_only)
+    return parse_export_lines(spread(_table(spark, path), EXPORTS_PER_TASK), _table(spark, sites_path), measurements, first_only)
 
 
 def read_metric_scrapes(spark: SparkSession, path: str, agents_path: str | None = None, names=None) -> Parsed:
     """Stored scrape pages to samples, with the agent's server id when ``agents_path`` is given."""
     agents = _table(spark, agents_path) if agents_path else None
-    return parse_scrapes(spread(_table(spark, path)), agents, names)
+    return parse_scrapes(spread(_table(spark, path), PAGES_PER_TASK), agents, names)
 
 
 def read_facility_items(spark: SparkSession, path: str) -> Parsed:
