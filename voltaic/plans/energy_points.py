@@ -14,7 +14,7 @@ from voltaic.operators.enrich import attach_server_id, stamp_site_tags
 from voltaic.operators.series import link_series
 from voltaic.operators.vocabulary import DISK_BYTE_EXPORTS, DISK_OP_EXPORTS, NETWORK_EXPORTS, POWER_EXPORT, REMOTE_FIELDS, map_names
 from voltaic.plans.host import CPU_DRAM_FIELD, CPU_PACKAGE_FIELD, POWER_SENSOR, agent_points, exact_sum
-from voltaic.plans.remote import XGE_DEVICE, export_samples, guarded_intervals, load_server_map
+from voltaic.plans.remote import XGE_DEVICE, by_series, export_samples, guarded_intervals, load_server_map
 from voltaic.session import fresh_path
 from voltaic.sources.point_store import add_points, read_points
 from voltaic.sources.tables import read_table
@@ -76,7 +76,8 @@ def remote_intervals(spark: SparkSession, root: str) -> DataFrame:
     s = s.select("site_id", F.when(power, F.lit(SERVER_KWH)).otherwise(map_names(F.col("measurement"), REMOTE_FIELDS)).alias("field"), F.col("tags")["instance"].alias("instance"),
                  F.when(~power, F.col("tags")["device"]).alias("device"), "ts_ns", "value", "polled_at", "line_id", "pos", network.alias("_network"))
     s = s.filter(~F.col("_network") | F.coalesce(F.col("device").rlike(XGE_DEVICE), F.lit(False))).drop("_network")
-    intervals = guarded_intervals(s, ["site_id", "field", "instance", "device"])
+    series = ["site_id", "field", "instance", "device"]
+    intervals = guarded_intervals(by_series(spark, root, s, series), series)
     kwh = F.col("dt_s") / F.lit(3600.0) * F.col("value") / F.lit(1000.0)
     intervals = intervals.withColumn("value", F.when(F.col("field") == SERVER_KWH, kwh).otherwise(F.col("value") - F.col("prev_value")))
     tagged = stamp_site_tags(attach_server_id(intervals, load_server_map(spark, root)), read_table(spark, root, "sites"))

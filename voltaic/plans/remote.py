@@ -15,14 +15,14 @@ from voltaic.functions.timeconv import (floor_to, ns_to_ts, offset_rule_utc_ns,
                                         seconds_between, utc_date, wall_ms_to_utc_ns,
                                         whole_seconds_between)
 from voltaic.operators.enrich import attach_server_id, join_dimension
-from voltaic.operators.series import first_per_time, link_series, running_max_before
+from voltaic.operators.series import first_per_time, link_series, prepared, running_max_before
 from voltaic.operators.vocabulary import (CPU_EXPORT, DISK_BYTE_EXPORTS, DISK_OP_EXPORTS, FAN_EXPORT,
                                           NETWORK_EXPORTS, POWER_EXPORT, REMOTE_FIELDS, STREAM_KEYS,
                                           map_names)
 from voltaic.sources.parsed import Parsed
 from voltaic.sources.series_export import EXPORT_SCHEMA, parse_export_lines, series_entries
 from voltaic.sources.server_maps import parse_server_maps
-from voltaic.sources.spread import spread
+from voltaic.sources.spread import EXPORTS_PER_TASK, spread, tasks_for
 from voltaic.sources.tables import read_table
 
 
@@ -34,11 +34,13 @@ def latest_poll():
 
 MAX_GAP_S = 86_400
 XGE_DEVICE = r"^xge[0-9]$"
+# Export lines whose samples one task sorts at once.
+EXPORTS_PER_SORT = 8_000
 
 
 def export_samples(spark: SparkSession, root: str, measurements=None, first_only: bool = False) -> DataFrame:
     """UTC-timed samples of the export lines (malformed lines left out)."""
-    lines = spread(read_table(spark, root, "export_lines"))
+    lines = spread(read_table(spark, root, "export_lines"), EXPORTS_PER_TASK)
     sites = read_table(spark, root, "sites")
     return parse_export_lines(lines, sites, measurements, first_only).rows
 
@@ -64,6 +66,16 @@ def _label(name: str):
     return F.col("tags")[name]
 
 
+def by_series(spark: SparkSession, root: str, samples: DataFrame, keys) -> DataFrame:
+    """Samples dealt out by series and day, in shares that stay small however many exports there are.
+
+    Tags are kept once, as the comparable column ``labels``.
+    """
+    if "tags" in samples.columns:
+        samples = samples.withColumn("labels", series_entries()).drop("tags", "raw_ms")
+    return prepared(samples, keys, tasks=tasks_for(read_table(spark, root, "export_lines"), EXPORTS_PER_SORT))
+
+
 def guarded_intervals(samples: DataFrame, keys, dedupe_by=()) -> DataFrame:
     """Pair each sample with its predecessor and keep the guarded pairs.
 
@@ -85,7 +97,7 @@ def server_energy_kwh(spark: SparkSession, root: str) -> DataFrame:
     previous reading; intervals of zero or of a day or more are dropped.
     """
     s = export_samples(spark, root, [POWER_EXPORT]).withColumn("instance", _label("instance"))
-    iv = guarded_intervals(s, ["instance"])
+    iv = guarded_intervals(by_series(spark, root, s, ["instance"]), ["instance"])
     return iv.select(
         "instance", "ts_ns", "prev_ts_ns", F.col("value").alias("watts"),
         (((F.col("dt_s") / F.lit(3600.0)) * F.col("value")) / F.lit(1000.0)).alias("server_energy_consumption_kwh"),
@@ -97,7 +109,8 @@ def _counter_totals(spark: SparkSession, root: str, measurements, device_pattern
          .withColumn("instance", _label("instance")).withColumn("device", _label("device")))
     if device_pattern:
         s = s.filter(F.col("device").rlike(device_pattern))
-    iv = guarded_intervals(s, ["measurement", "instance", "device"])
+    keys = ["measurement", "instance", "device"]
+    iv = guarded_intervals(by_series(spark, root, s, keys), keys)
     return iv.select(
         map_names(F.col("measurement"), REMOTE_FIELDS).alias("field"), "instance", "device",
         "prev_ts_ns", "ts_ns", (F.col("value") - F.col("prev_value")).alias("value"),
@@ -125,7 +138,8 @@ def cpu_not_idle_fraction(spark: SparkSession, root: str) -> DataFrame:
          .withColumn("instance", _label("instance")).withColumn("cpu", _label("cpu"))
          .withColumn("mode", _label("mode"))
          .filter(F.col("mode") != "idle"))
-    iv = guarded_intervals(s, ["instance", "cpu", "mode"], dedupe_by=[series_entries()])
+    keys = ["instance", "cpu", "mode"]
+    iv = guarded_intervals(by_series(spark, root, s, keys), keys, dedupe_by=["labels"])
     return iv.select("instance", "cpu", "mode", "prev_ts_ns", "ts_ns",
                      ((F.col("value") - F.col("prev_value")) / F.col("dt_s")).alias("cpu_not_idle_fraction"))
 
@@ -149,8 +163,8 @@ def cpu_busy_by_site(spark: SparkSession, root: str, first_only: bool = False) -
     s = (export_samples(spark, root, [CPU_EXPORT], first_only=first_only)
          .filter(_label("mode") == "idle")
          .withColumn("instance", _label("instance")).withColumn("cpu", _label("cpu")))
-    linked = link_series(s, ["instance", "cpu"], carry=["value"], prefer=latest_poll(),
-                         dedupe_by=[series_entries()])
+    keys = ["instance", "cpu"]
+    linked = link_series(by_series(spark, root, s, keys), keys, carry=["value"], prefer=latest_poll(), dedupe_by=["labels"])
     linked = linked.filter(F.col("prev_ts_ns").isNotNull())
     busy = F.lit(1.0) - F.try_divide(F.col("value") - F.col("prev_value"), seconds_between("ts_ns", "prev_ts_ns"))
     out = attach_server_id(linked, _servers(spark, root))
@@ -173,8 +187,8 @@ def counter_deltas_by_site(spark: SparkSession, root: str, measurements, device_
          .withColumn("instance", _label("instance")).withColumn("device", _label("device")))
     if device_pattern:
         s = s.filter(F.col("device").rlike(device_pattern))
-    linked = link_series(s, ["measurement", "instance", "device"], carry=["value"], prefer=latest_poll(),
-                         dedupe_by=[series_entries()])
+    keys = ["measurement", "instance", "device"]
+    linked = link_series(by_series(spark, root, s, keys), keys, carry=["value"], prefer=latest_poll(), dedupe_by=["labels"])
     linked = linked.filter(F.col("prev_ts_ns").isNotNull())
     out = attach_server_id(linked, _servers(spark, root))
     return out.select("site_id", "instance", "device", "server_id",
