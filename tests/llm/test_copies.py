@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from odd_rows import SCHEMA, documents
 
+from voltaic.llm import components
 from voltaic.llm import near_copies as near
 from voltaic.llm.components import connected
 from voltaic.llm.exact_copies import group_copies
@@ -33,6 +34,13 @@ def test_components_of_chains_and_stars(spark):
     assert roots == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_components_of_a_small_graph_take_few_tasks(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "a long, b long")
+    assert connected(edges).rdd.getNumPartitions() <= 2
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
+    assert {r["root"] for r in connected(edges).collect()} == {1}
+
+
 def linked(docs, size, percent):
     """Number of shingles and component of each document, by comparing all pairs."""
     sets = {}
