@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import cProfile
 import datetime
+import pstats
 
+import pandas as pd
 import pytest
 
 from voltaic.functions.timeconv import NS_PER_S
 from voltaic.session import fresh_path
 from voltaic.streaming.io import read_landed, run, start_append
-from voltaic.streaming.series_state import ordered_series
+from voltaic.streaming.series_state import ordered_series, series_state_function
 
 SCHEMA = "server string, ts_ns long, value double, n long, landed timestamp"
 START, HOUR = 1_700_000_000 * NS_PER_S, 3600 * NS_PER_S
@@ -47,3 +50,28 @@ def test_idle_series_are_released_and_resume(stream):
     resumed = stream([("a", START + HOUR // 2, 2), ("a", START + 2 * HOUR, 9)], 1)
     assert ("a", "dropped", 1.0) in resumed
     assert ("a", "row", 5.0) in stream([("b", START + HOUR, 2)], 1)
+
+
+class MemoryState:
+    """State of one series outside a stream."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+
+def test_many_small_series_cost_little_each():
+    day = 24 * HOUR
+    step = series_state_function(["server"], "joules", "sum", ["n"], day, 1000)
+    rows = [(START + HOUR, 4.0, 2, "0", 7), (START, 9.0, 1, "0", 5), (START, 2.0, 0, "0", 5), (START, 3.0, 3, "1", 6), (START + 30 * HOUR, 1.0, 4, "0", 8)]
+    frames = lambda: iter([pd.DataFrame(part, columns=["ts_ns", "value", "n", "part", "landed_ms"]) for part in (rows[:2], rows[2:])])
+    (found,) = step(("a",), frames(), state := MemoryState())
+    assert found[["server", "kind", "ts_ns", "next_ts_ns", "value"]].values.tolist() == [["a", "row", START, START + HOUR, 5.0 * 3600]]
+    assert state.timeout == 1008
+    one, profile = [next(frames())], cProfile.Profile()
+    profile.runcall(lambda: list(step(("b",), iter(one), MemoryState())))
+    assert pstats.Stats(profile).total_calls < 500

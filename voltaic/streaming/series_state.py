@@ -36,6 +36,7 @@ import json
 from collections.abc import Iterator, Sequence
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ SUPPRESS_NS = 600 * NS_PER_S
 IDLE_MS = 2 * 86_400_000
 FORGET_MS = 30 * 86_400_000
 PLACES = Decimal("1e-12")
+# Columns that tell the readings of one time apart.
+COMBINED_BY = {None: [], "sum": ["part"], "packages": ["part", "field"]}
 
 
 def _exact_sum(values) -> float:
@@ -123,7 +126,7 @@ def _emit(rule: str, st: dict, ts: int, v: float, out: list) -> None:
 def _release(rule: str, combine: str | None, st: dict, upto: int | None, out: list) -> None:
     """Release buffered times below ``upto`` (all when None) in time order."""
     buf = st["buf"]
-    ready = sorted(int(t) for t in buf if upto is None or int(t) < upto)
+    ready = sorted(t for t in map(int, buf) if upto is None or t < upto)
     for t in ready:
         value = _combine_value(buf.pop(str(t)), combine)
         st["released"] = t
@@ -131,21 +134,42 @@ def _release(rule: str, combine: str | None, st: dict, upto: int | None, out: li
             _emit(rule, st, t, value, out)
 
 
-def _accept(st: dict, r, combine: str | None) -> None:
-    """Buffer a point; the first one to arrive for a time (and part) counts."""
-    st["max"] = int(r.ts_ns) if st["max"] is None else max(st["max"], int(r.ts_ns))
-    if combine is None:
-        st["buf"].setdefault(str(r.ts_ns), {"v": float(r.value)})
-        return
-    slot = st["buf"].setdefault(str(r.ts_ns), {})
-    if combine == "sum":
-        slot.setdefault(str(r.part), float(r.value))
+def _accept(st: dict, ts: int, value: float, part=None, field=None) -> None:
+    """Buffer a point; the first one to arrive for a time (and part, and field) counts."""
+    st["max"] = ts if st["max"] is None else max(st["max"], ts)
+    if part is None:
+        st["buf"].setdefault(str(ts), {"v": value})
+    elif field is None:
+        st["buf"].setdefault(str(ts), {}).setdefault(part, value)
     else:
-        slot.setdefault(str(r.part), {}).setdefault(str(r.field), float(r.value))
+        st["buf"].setdefault(str(ts), {}).setdefault(part, {}).setdefault(field, value)
+
+
+# Most calls bring a few points of one of very many series, so the time of a
+# call counts: rows are taken from and put into data frames column by column.
+
+def _arrived(pdfs: Iterator[pd.DataFrame], arrival: Sequence[str], text: Sequence[str]) -> tuple[Iterator[tuple], int]:
+    """Points ``(ts, value, *text)`` in order of arrival, and when the last one landed."""
+    frames = list(pdfs)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort([rows[c].to_numpy() for c in reversed(arrival)])
+    column = lambda name: rows[name].to_numpy()[order].tolist()
+    return zip(column("ts_ns"), column("value"), *[map(str, column(c)) for c in text]), int(rows["landed_ms"].to_numpy().max())
+
+
+def _frame(keys: Sequence[str], key: tuple, out: list) -> pd.DataFrame:
+    """Output rows of one series with the schema of ``output_schema``."""
+    kind, *times, watts, value = zip(*out)
+    longs = lambda column: pd.arrays.IntegerArray(np.array([t or 0 for t in column], np.int64), np.array([t is None for t in column]))
+    return pd.DataFrame({k: [v] * len(out) for k, v in zip(keys, key)} | {"kind": kind}
+                        | dict(zip(("prev_ts_ns", "ts_ns", "next_ts_ns"), map(longs, times)))
+                        | {"watts": np.array(watts, float), "value": np.array(value, float)})
 
 
 def series_state_function(keys: Sequence[str], rule: str, combine: str | None, arrival: Sequence[str],
                           late_ns: int, idle_ms: int):
+    text = COMBINED_BY[combine]
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         st = json.loads(state.get[0]) if state.exists else {"max": None, "released": None, "last": None, "buf": {}}
         out: list = []
@@ -156,27 +180,21 @@ def series_state_function(keys: Sequence[str], rule: str, combine: str | None, a
             state.update((json.dumps(st),))
             state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + FORGET_MS)
         else:
-            rows = pd.concat(list(pdfs), ignore_index=True).sort_values(list(arrival), kind="stable")
+            points, landed_ms = _arrived(pdfs, arrival, text)
             dropped = 0
-            for r in rows.itertuples(index=False):
-                late = st["max"] is not None and r.ts_ns < st["max"] - late_ns
-                if late or (st["released"] is not None and r.ts_ns <= st["released"]):
+            for point in points:
+                late = st["max"] is not None and point[0] < st["max"] - late_ns
+                if late or (st["released"] is not None and point[0] <= st["released"]):
                     dropped += 1
                 else:
-                    _accept(st, r, combine)
+                    _accept(st, *point)
             if dropped:
                 out.append(("dropped", None, None, None, None, float(dropped)))
             _release(rule, combine, st, st["max"] - late_ns, out)
             state.update((json.dumps(st),))
-            state.setTimeoutTimestamp(int(rows["landed_ms"].max()) + idle_ms)
-        if not out:
-            return
-        frame = pd.DataFrame(out, columns=["kind", "prev_ts_ns", "ts_ns", "next_ts_ns", "watts", "value"])
-        for i, k in enumerate(keys):
-            frame.insert(i, k, key[i])
-        for c in ("prev_ts_ns", "ts_ns", "next_ts_ns"):
-            frame[c] = frame[c].astype("Int64")
-        yield frame
+            state.setTimeoutTimestamp(landed_ms + idle_ms)
+        if out:
+            yield _frame(keys, key, out)
     return fn
 
 
@@ -196,10 +214,9 @@ def ordered_series(stream: DataFrame, keys: Sequence[str], rule: str, arrival: S
     raise that until the backlog is read.
     """
     ship_code()
-    extra = {None: [], "sum": ["part"], "packages": ["part", "field"]}[combine]
     timed = (stream.withColumn("_landed", F.greatest(F.col(landed), F.current_timestamp()))
              .withColumn("landed_ms", F.unix_millis("_landed"))
-             .select(*dict.fromkeys([*keys, "ts_ns", "value", *arrival, *extra, "_landed", "landed_ms"]))
+             .select(*dict.fromkeys([*keys, "ts_ns", "value", *arrival, *COMBINED_BY[combine], "_landed", "landed_ms"]))
              .withWatermark("_landed", watermark_delay))
     fn = series_state_function(list(keys), rule, combine, list(arrival), late_ns, idle_ms)
     return timed.groupBy(*keys).applyInPandasWithState(fn, output_schema(keys), STATE_SCHEMA, "append",
